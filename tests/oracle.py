@@ -15,6 +15,11 @@ def duck(folder: str, sql: str):
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    desc = con.execute(f"DESCRIBE ({sql})").fetchall()
+    ts_cols = [r[0] for r in desc if r[1].startswith("TIMESTAMP")]
+    if ts_cols:
+        repl = ", ".join(f'epoch_us("{c}") AS "{c}"' for c in ts_cols)
+        sql = f"SELECT * REPLACE ({repl}) FROM ({sql})"
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
@@ -33,7 +38,10 @@ def _norm(v):
 
 
 def rows_of(df):
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
+    from pyspark.sql import functions as F
+    cols = [F.unix_micros(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "timestamp" else F.col(f.name)
+            for f in df.schema.fields]
+    return [tuple(_norm(x) for x in r) for r in df.select(*cols).collect()]
 
 
 def assert_same(df, folder: str, sql: str):
