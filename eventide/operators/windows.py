@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from math import gcd
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import millis
@@ -41,11 +41,13 @@ def pane_windows(pane: Column, pane_len: int, size: int, slide: int) -> Column:
 
 
 def window_counts(df: DataFrame, keys: list[str], time_col: str, size, slide=None, unit: str = "s",
-                  count_col: str = "cnt", end_col: str = "window_end") -> DataFrame:
+                  count_col: str = "cnt", end_col: str = "window_end", sweep_above: int = 32) -> DataFrame:
     """Rows per key per window, from an epoch column in seconds (``unit='s'``) or ms.
 
     One output row per key and window holding at least one row, with the
-    window's exclusive end as a timestamp.
+    window's exclusive end as a timestamp.  When a row falls in more than
+    ``sweep_above`` windows the pane counts are swept (see
+    :func:`sweep_window_counts`) instead of being copied into every window.
     """
     unit_ms = 1000 if unit == "s" else 1
     size_u = _units(size, unit_ms)
@@ -56,6 +58,8 @@ def window_counts(df: DataFrame, keys: list[str], time_col: str, size, slide=Non
         end = (F.floor(t / F.lit(size_u)) + 1) * F.lit(size_u)
         out = df.groupBy(*keys, end.alias("_end")).agg(F.count(F.lit(1)).alias(count_col))
         return out.select(*keys, to_ts(F.col("_end")).alias(end_col), count_col)
+    if size_u % slide_u == 0 and size_u // slide_u > sweep_above:
+        return sweep_window_counts(df, keys, time_col, size_u, slide_u, to_ts, count_col, end_col)
     g = gcd(size_u, slide_u)
     panes = df.groupBy(*keys, F.floor(t / F.lit(g)).alias("_pane")).agg(F.count(F.lit(1)).alias("_n"))
     ends = panes.select(*keys, F.explode(pane_windows(F.col("_pane"), g, size_u, slide_u)).alias("_end"), "_n")
@@ -69,3 +73,43 @@ def native_window_counts(df: DataFrame, keys: list[str], ts_col: str, size: str,
     w = F.window(ts_col, size, slide) if slide else F.window(ts_col, size)
     out = df.groupBy(w.alias("_w"), *keys).agg(F.count(F.lit(1)).alias(count_col))
     return out.select(*keys, F.col("_w.end").alias(end_col), count_col)
+
+
+def sweep_window_counts(df: DataFrame, keys: list[str], time_col: str, size: int, slide: int, to_ts,
+                        count_col: str = "cnt", end_col: str = "window_end", bucket_windows: int = 8) -> DataFrame:
+    """Sliding-window counts by a sweep over pane counts, for a slide that divides the size.
+
+    Window j ends at j * slide and holds panes j - m .. j - 1 (m = size /
+    slide), so a pane p adds its count to the run of windows p + 1 .. p + m.
+    Each run becomes a +n change where it starts and a -n change after it
+    ends; a running sum over the changes gives every window's count, and each
+    stretch of equal count is expanded once into its windows.  The work is
+    proportional to the panes plus the output rows, not to m times the panes.
+
+    The sweep runs per key and time bucket of ``bucket_windows * m`` windows;
+    a run crossing a bucket edge is cut in two, so no key's timeline is
+    sorted in one task.
+    """
+    m = size // slide
+    span = bucket_windows * m
+    panes = df.groupBy(*keys, F.floor(F.col(time_col) / F.lit(slide)).alias("_p")) \
+        .agg(F.count(F.lit(1)).alias("_n"))
+    a, z = F.col("_p") + 1, F.col("_p") + F.lit(m)
+    ba, bz = F.floor(a / F.lit(span)), F.floor(z / F.lit(span))
+
+    def piece(b, lo, hi):
+        return F.struct(b.alias("b"), lo.alias("lo"), hi.alias("hi"))
+
+    pieces = F.when(ba == bz, F.array(piece(ba, a, z))).otherwise(
+        F.array(piece(ba, a, bz * F.lit(span) - 1), piece(bz, bz * F.lit(span), z)))
+    runs = panes.select(*keys, "_n", F.explode(pieces).alias("_r"))
+    changes = runs.select(*keys, F.col("_r.b").alias("_b"), F.explode(F.array(
+        F.struct(F.col("_r.lo").alias("pos"), F.col("_n").alias("d")),
+        F.struct((F.col("_r.hi") + 1).alias("pos"), (-F.col("_n")).alias("d")))).alias("_c"))
+    deltas = changes.groupBy(*keys, "_b", F.col("_c.pos").alias("_pos")).agg(F.sum("_c.d").alias("_d"))
+    w = Window.partitionBy(*keys, "_b").orderBy("_pos")
+    levels = deltas.select(*keys, "_pos", F.sum("_d").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_v"),
+                           F.lead("_pos").over(w).alias("_next"))
+    stretches = levels.where(F.col("_v") > 0)
+    out = stretches.select(*keys, F.explode(F.sequence(F.col("_pos"), F.col("_next") - 1)).alias("_j"), "_v")
+    return out.select(*keys, to_ts(F.col("_j") * F.lit(slide)).alias(end_col), F.col("_v").alias(count_col))
