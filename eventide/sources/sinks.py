@@ -41,33 +41,37 @@ def write_console(df: DataFrame, label: str | None = None, n: int = 20) -> None:
 
 
 def upsert_counts(batch: DataFrame, path: str, keys: list[str], value_cols: list[str],
-                  exists: bool | None = None) -> None:
+                  partition=None) -> None:
     """Keeps the latest value per key readable outside the job.
 
-    The table is partitioned by the first key and written with dynamic
-    partition overwrite: each call rewrites exactly the partitions it touches
-    with their stored rows merged with the new ones (new values win), so
-    applying the same batch twice changes nothing.  The merge is checkpointed
-    to the shared checkpoint folder before the partitions it reads are
-    replaced.
+    The table is partitioned by ``partition`` (a column expression, by default
+    the first key) and written with dynamic partition overwrite: each call
+    rewrites exactly the partitions it touches with their stored rows merged
+    with the new ones (new values win), so applying the same batch twice
+    changes nothing.  The merge is checkpointed to the shared checkpoint
+    folder before the partitions it reads are replaced.
     """
     spark = batch.sparkSession
     checkpoint_root(spark)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    part = keys[0]
-    fresh = batch.select(*keys, *value_cols).withColumn("_fresh", F.lit(1))
-    if exists is None:
-        exists = _exists(spark, path)
-    if exists:
-        stored = spark.read.parquet(path).select(*keys, *value_cols)
-        old = stored.join(fresh.select(part).distinct(), part, "left_semi").withColumn("_fresh", F.lit(0))
+    part = F.col(keys[0]) if partition is None else partition
+    fresh = batch.select(*keys, *value_cols).withColumn("_part", part).withColumn("_fresh", F.lit(1))
+    if path_exists(spark, path):
+        stored = spark.read.parquet(path).select(*keys, *value_cols, "_part")
+        touched = fresh.select("_part").distinct()
+        old = stored.join(touched, "_part", "left_semi").withColumn("_fresh", F.lit(0))
         fresh = old.unionByName(fresh)
     w = Window.partitionBy(*keys).orderBy(F.desc("_fresh"))
     latest = fresh.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "_fresh")
-    write_table(latest.checkpoint(eager=True), path, "overwrite", [part])
+    latest.checkpoint(eager=True).write.mode("overwrite").partitionBy("_part").parquet(path)
 
 
-def _exists(spark, path: str) -> bool:
+def read_upserted(spark, path: str) -> DataFrame:
+    """An upserted table without its partition column."""
+    return spark.read.parquet(path).drop("_part")
+
+
+def path_exists(spark, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -18,7 +18,7 @@ from eventide.functions.hashing import bitmap_offset
 from eventide.functions.time import whole_seconds
 from eventide.operators import ingest
 from eventide.operators.filters import exclude_behavior, only_payments
-from eventide.sources.sinks import upsert_counts
+from eventide.sources.sinks import read_upserted, upsert_counts
 from eventide.sources.tables import read_table_stream
 from eventide.streaming import state, windows
 from eventide.streaming.sinks import batch_table_writer, multi_table_writer, start
@@ -96,7 +96,7 @@ def uv_bitmap_stream_upsert(spark: SparkSession, source: str, out: str, checkpoi
         changed = df.select(F.col("_w.end").alias("window_end"), "bucket", F.bitmap_count("_bm").alias("bits"))
         upsert_counts(changed, f"{out}/buckets", ["window_end", "bucket"], ["bits"])
         hours = changed.select("window_end").distinct()
-        totals = df.sparkSession.read.parquet(f"{out}/buckets").join(hours, "window_end", "left_semi") \
+        totals = read_upserted(df.sparkSession, f"{out}/buckets").join(hours, "window_end", "left_semi") \
             .groupBy("window_end").agg(F.sum("bits").alias("uv"))
         upsert_counts(totals, f"{out}/hourly", ["window_end"], ["uv"])
 

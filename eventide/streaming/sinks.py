@@ -51,6 +51,15 @@ def start(stream_writer, checkpoint: str, available_now: bool = True, processing
     return w.start()
 
 
-def read_batches(spark, path: str) -> DataFrame:
-    """The rows written by :func:`batch_table_writer`, without the batch id."""
-    return spark.read.parquet(path).drop("batch_id")
+def read_batches(spark, path: str, schema: str | None = None) -> DataFrame:
+    """The rows written by :func:`batch_table_writer`, without the batch id.
+
+    A sink that never received a row has no data files; with ``schema`` given
+    it reads as an empty table of that schema.
+    """
+    try:
+        return spark.read.parquet(path).drop("batch_id")
+    except Exception:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
