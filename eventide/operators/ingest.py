@@ -41,8 +41,9 @@ _CAST = {"long": "bigint", "int": "int", "epoch_s": "bigint"}
 
 
 def _strict(df: DataFrame, valid: Column, reason: Column, label: str) -> DataFrame:
-    return df.withColumn("_check", F.when(~valid, F.raise_error(
-        F.concat(F.lit(f"invalid {label} line: "), reason))))
+    """Makes the validity flag itself fail the job on the first invalid line, so it cannot be pruned."""
+    failing = F.raise_error(F.concat(F.lit(f"invalid {label} line: "), reason)).cast("boolean")
+    return df.withColumn("_valid", F.coalesce(F.when(valid, F.lit(True)), failing))
 
 
 def csv_checks(text: Column, fields: list[tuple[str, str]]) -> tuple[Column, Column, list[Column]]:

@@ -24,3 +24,19 @@ def spark():
     yield session
     session.stop()
     shutil.rmtree(ckpt, ignore_errors=True)
+
+
+@pytest.fixture
+def make_folder(spark, tmp_path):
+    """Writes small tables built by a test as ``<name>.parquet`` in a fresh folder."""
+    from eventide.sources.tables import schema_of
+
+    made = []
+
+    def make(**tables):
+        made.append(1)
+        root = tmp_path / f"data{len(made)}"
+        for name, rows in tables.items():
+            spark.createDataFrame(rows, schema_of(name)).coalesce(1).write.parquet(str(root / f"{name}.parquet"))
+        return str(root)
+    return make
