@@ -75,41 +75,55 @@ def native_window_counts(df: DataFrame, keys: list[str], ts_col: str, size: str,
     return out.select(*keys, F.col("_w.end").alias(end_col), count_col)
 
 
+def sweep_runs(runs: DataFrame, keys: list[str], values: list[str], span: int) -> DataFrame:
+    """Adds each run's values to every index of its run and returns the non-zero totals.
+
+    ``runs`` holds keys, ``_lo`` and ``_hi`` (an inclusive run of integer
+    indices, at most ``span`` long) and value columns.  Each run becomes a
+    change at ``_lo`` and the opposite change after ``_hi``; a running sum
+    over the changes gives the totals, and each stretch of equal totals is
+    expanded once into its indices.  The sweep runs per key and bucket of
+    ``span`` indices (a run crossing a bucket edge is cut in two), so no
+    key's whole range is sorted in one task.  Returns keys, ``_j`` and the
+    value columns, for indices where any total is positive.
+    """
+    lo, hi = F.col("_lo"), F.col("_hi")
+    ba, bz = F.floor(lo / F.lit(span)), F.floor(hi / F.lit(span))
+
+    def piece(b, a, z):
+        return F.struct(b.alias("b"), a.alias("lo"), z.alias("hi"))
+
+    pieces = F.when(ba == bz, F.array(piece(ba, lo, hi))).otherwise(
+        F.array(piece(ba, lo, bz * F.lit(span) - 1), piece(bz, bz * F.lit(span), hi)))
+    cut = runs.select(*keys, *values, F.explode(pieces).alias("_r"))
+    start = F.struct(F.col("_r.lo").alias("pos"), *[F.col(v).alias(v) for v in values])
+    stop = F.struct((F.col("_r.hi") + 1).alias("pos"), *[(-F.col(v)).alias(v) for v in values])
+    changes = cut.select(*keys, F.col("_r.b").alias("_b"), F.explode(F.array(start, stop)).alias("_c"))
+    deltas = changes.groupBy(*keys, "_b", F.col("_c.pos").alias("_pos")) \
+        .agg(*[F.sum(f"_c.{v}").alias(v) for v in values])
+    w = Window.partitionBy(*keys, "_b").orderBy("_pos")
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    levels = deltas.select(*keys, "_pos", *[F.sum(v).over(running).alias(v) for v in values],
+                           F.lead("_pos").over(w).alias("_next"))
+    positive = F.lit(False)
+    for v in values:
+        positive = positive | (F.col(v) > 0)
+    return levels.where(positive).select(*keys, F.explode(F.sequence(F.col("_pos"), F.col("_next") - 1)).alias("_j"),
+                                         *values)
+
+
 def sweep_window_counts(df: DataFrame, keys: list[str], time_col: str, size: int, slide: int, to_ts,
                         count_col: str = "cnt", end_col: str = "window_end", bucket_windows: int = 8) -> DataFrame:
     """Sliding-window counts by a sweep over pane counts, for a slide that divides the size.
 
     Window j ends at j * slide and holds panes j - m .. j - 1 (m = size /
-    slide), so a pane p adds its count to the run of windows p + 1 .. p + m.
-    Each run becomes a +n change where it starts and a -n change after it
-    ends; a running sum over the changes gives every window's count, and each
-    stretch of equal count is expanded once into its windows.  The work is
-    proportional to the panes plus the output rows, not to m times the panes.
-
-    The sweep runs per key and time bucket of ``bucket_windows * m`` windows;
-    a run crossing a bucket edge is cut in two, so no key's timeline is
-    sorted in one task.
+    slide), so a pane p adds its count to the run of windows p + 1 .. p + m
+    (see :func:`sweep_runs`).  The work is proportional to the panes plus the
+    output rows, not to m times the panes.
     """
     m = size // slide
-    span = bucket_windows * m
     panes = df.groupBy(*keys, F.floor(F.col(time_col) / F.lit(slide)).alias("_p")) \
         .agg(F.count(F.lit(1)).alias("_n"))
-    a, z = F.col("_p") + 1, F.col("_p") + F.lit(m)
-    ba, bz = F.floor(a / F.lit(span)), F.floor(z / F.lit(span))
-
-    def piece(b, lo, hi):
-        return F.struct(b.alias("b"), lo.alias("lo"), hi.alias("hi"))
-
-    pieces = F.when(ba == bz, F.array(piece(ba, a, z))).otherwise(
-        F.array(piece(ba, a, bz * F.lit(span) - 1), piece(bz, bz * F.lit(span), z)))
-    runs = panes.select(*keys, "_n", F.explode(pieces).alias("_r"))
-    changes = runs.select(*keys, F.col("_r.b").alias("_b"), F.explode(F.array(
-        F.struct(F.col("_r.lo").alias("pos"), F.col("_n").alias("d")),
-        F.struct((F.col("_r.hi") + 1).alias("pos"), (-F.col("_n")).alias("d")))).alias("_c"))
-    deltas = changes.groupBy(*keys, "_b", F.col("_c.pos").alias("_pos")).agg(F.sum("_c.d").alias("_d"))
-    w = Window.partitionBy(*keys, "_b").orderBy("_pos")
-    levels = deltas.select(*keys, "_pos", F.sum("_d").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_v"),
-                           F.lead("_pos").over(w).alias("_next"))
-    stretches = levels.where(F.col("_v") > 0)
-    out = stretches.select(*keys, F.explode(F.sequence(F.col("_pos"), F.col("_next") - 1)).alias("_j"), "_v")
-    return out.select(*keys, to_ts(F.col("_j") * F.lit(slide)).alias(end_col), F.col("_v").alias(count_col))
+    runs = panes.select(*keys, (F.col("_p") + 1).alias("_lo"), (F.col("_p") + F.lit(m)).alias("_hi"), "_n")
+    out = sweep_runs(runs, keys, ["_n"], bucket_windows * m)
+    return out.select(*keys, to_ts(F.col("_j") * F.lit(slide)).alias(end_col), F.col("_n").alias(count_col))
