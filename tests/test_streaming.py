@@ -90,3 +90,48 @@ def test_blacklist_stream_warns_once_per_day(spark, tmp_path):
     drain(jobs.blacklist_warnings_stream(spark, src, out, ck))
     got = [(r.user_id, r.ad_id, r.seq, r.clicks) for r in read_batches(spark, out).collect()]
     assert got == [(7, 3, 100, 100)]
+
+
+def test_changelog_replays_to_the_batch_ranking(spark, tmp_path, make_folder):
+    from eventide.plans import behavior
+    from eventide.streaming import rankings
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    rows = [(1, 1, 10, 1, "pv", T + 1), (2, 1, 20, 1, "pv", T + 2), (3, 1, 20, 1, "pv", T + 3),
+            (4, 1, 30, 1, "pv", T + 4), (5, 1, 30, 1, "pv", T + 5), (6, 1, 30, 1, "pv", T + 6),
+            (6, 1, 30, 1, "pv", T + 6)]
+    land(spark, src, "user_behavior", rows[:2], rows[2:4], rows[4:])
+    drain(rankings.hot_items_changelog(spark, src, out, ck, n=2))
+    log = spark.read.parquet(f"{out}/changelog").orderBy("batch_id").collect()
+    state = {}
+    for r in log:
+        key = (r.window_end, r.rank, r.item_id, r.cnt)
+        state[key] = state.get(key, 0) + (1 if r.is_add else -1)
+    final = sorted(k for k, v in state.items() if v > 0)
+    assert all(v in (0, 1) for v in state.values())
+    batch = behavior.hot_items_of(spark.read.parquet(make_folder(user_behavior=rows) + "/user_behavior.parquet"), n=2)
+    assert final == sorted(tuple(r) for r in batch.select("window_end", "rank", "item_id", "cnt").collect())
+    assert any(not r.is_add for r in log)  # item 20 and then item 30 overtake earlier leaders
+
+
+def test_hot_pages_stream_upserts_late_updates(spark, tmp_path):
+    from eventide.sources.sinks import read_upserted
+    from eventide.streaming import rankings
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    line = "1.1.1.1 - - 02/06/2025:{} +0000 GET {}"
+    land(spark, src, "access_log",
+         [(0, line.format("00:10:00", "/a")), (1, line.format("00:10:01", "/b"))],
+         [(2, line.format("00:10:30", "/b"))],
+         [(3, line.format("00:10:02", "/b"))],    # behind the on-time watermark, inside the lateness
+         [(4, line.format("02:00:00", "/c"))],
+         [(6, line.format("02:00:01", "/c"))],
+         # too late for every window: Spark filters rows behind the watermark of the batch before
+         # last, when their windows' state is also gone, so it comes two batches after the jump
+         [(5, line.format("00:10:03", "/a"))])
+    for q in rankings.hot_pages_stream(spark, src, out, ck):
+        drain(q)
+    ranking = {(r.window_end, r.rank): (r.url, r.cnt) for r in read_upserted(spark, f"{out}/ranking").collect()}
+    from datetime import datetime
+    assert ranking[(datetime(2025, 6, 2, 0, 10, 5), 1)] == ("/b", 2)   # the late update counts
+    assert ranking[(datetime(2025, 6, 2, 0, 10, 5), 2)] == ("/a", 1)
+    late = [r.seq for r in read_batches(spark, f"{out}/late").collect()]
+    assert late == [5]
