@@ -63,3 +63,14 @@ def read_batches(spark, path: str, schema: str | None = None) -> DataFrame:
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
+
+
+def console_stream(df: DataFrame, label: str | None = None, checkpoint: str | None = None,
+                   output_mode: str = "append") -> StreamingQuery:
+    """Prints each micro-batch of a stream under an optional label (for watching a job, not for results)."""
+    w = df.writeStream.outputMode(output_mode).format("console").option("truncate", "false")
+    if label:
+        w = w.queryName(label)
+    if checkpoint:
+        w = w.option("checkpointLocation", checkpoint)
+    return w.start()

@@ -268,3 +268,23 @@ def test_settlement_uses_earliest_pay_and_first_receipt(spark, make_folder):
                     receipt_events=[(0, "x", "card", T + 12), (1, "x", "wechat", T + 11), (2, "y", "alipay", T + 20)])
     got = rows(orders.order_settlement(spark, f), "order_id", "tx_id", "receipt_status", "receipt_channel")
     assert got == [(1, "x", "matched", "wechat"), (2, None, None, None)]
+
+
+def test_published_messages_read_back_as_the_same_rows(spark, make_folder, tmp_path):
+    """Behaviour rows -> comma-separated messages -> text files -> ingest gives the rows back."""
+    from eventide.sources.kafka import behavior_messages
+    from eventide.sources.lines import read_lines
+    src = [(1, 10, 100, 5, "pv", T), (2, 11, 101, 6, "cart", T + 1), (3, -12, 102, 7, " Pv ", T + 2),
+           (4, 13, None, 8, "buy", T + 3), (5, 14, 104, None, "fav", T + 4), (6, 15, 105, 9, None, T + 5)]
+    f = make_folder(user_behavior=src)
+    messages = behavior_messages(spark.read.parquet(f + "/user_behavior.parquet"))
+    assert sorted(r.value for r in messages.collect())[:2] == ["-12,102,7, Pv ,1748822402", "10,100,5,pv,1748822400"]
+    messages.write.text(str(tmp_path / "feed"))
+    lines = read_lines(spark, str(tmp_path / "feed"))
+    back = ingest.ingest_behavior(lines, ["file", "line_no"])
+    got = sorted((r.user_id, r.item_id, r.category_id, r.behavior, int(r.ts.replace(tzinfo=timezone.utc).timestamp()))
+                 for r in back.valid.collect())
+    # a null number is published as an empty field, which is not a number, so that row is refused;
+    # a null behaviour comes back as the empty text it was published as
+    assert got == sorted((u, i, c, b or "", t) for _, u, i, c, b, t in src if None not in (i, c))
+    assert back.invalid.count() == 2
