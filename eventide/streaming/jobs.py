@@ -18,6 +18,7 @@ from eventide.functions.hashing import bitmap_offset
 from eventide.functions.time import whole_seconds
 from eventide.operators import ingest
 from eventide.operators.filters import exclude_behavior, only_payments
+from eventide.operators.partitioning import time_split
 from eventide.sources.sinks import read_upserted, upsert_counts
 from eventide.sources.tables import read_table_stream
 from eventide.streaming import state, windows
@@ -163,24 +164,35 @@ def _alerts(df: DataFrame) -> DataFrame:
                      F.timestamp_seconds("last_ts").alias("last_fail_ts"))
 
 
-_ALERT_SCHEMA = "user_id long, first_seq long, last_seq long, first_ts long, last_ts long"
+_ALERT_SCHEMA = "user_id long, _part long, first_seq long, last_seq long, first_ts long, last_ts long"
+
+
+def _adjacent_fails(attempts: DataFrame, steps: int, within: int, inclusive: bool, split: int) -> DataFrame:
+    """Runs of adjacent fails per user, with each user's timeline cut into ``split``-second buckets.
+
+    Every bucket has its own state; the last ``within`` seconds of a bucket
+    are copied into the next one as context, so a user with a large share of
+    the events is spread over many keys and tasks.
+    """
+    parted = time_split(attempts, "ts", within, max(split, within))
+    return state.run_machines(parted, ["user_id", "_part"], ["ts", "seq", "is_fail", "_home"], state.AdjacentMachine,
+                              {"steps": steps, "within": within, "inclusive": inclusive}, _ALERT_SCHEMA,
+                              ["first_seq", "last_seq", "first_ts", "last_ts"])
 
 
 def login_fail_pairs_stream(spark: SparkSession, source: str, out: str, checkpoint: str, within="2 seconds",
-                            delay="3 seconds", available_now: bool = True, trigger: str | None = None) -> StreamingQuery:
+                            delay="3 seconds", split: int = 60, available_now: bool = True,
+                            trigger: str | None = None) -> StreamingQuery:
     """Two adjacent fails of a user within ``within`` (inclusive), on a stream with ``delay`` disorder."""
-    m = state.run_machines(_attempts(spark, source, delay), ["user_id"], ["ts", "seq", "is_fail"], state.AdjacentMachine,
-                           {"steps": 2, "within": whole_seconds(within), "inclusive": True}, _ALERT_SCHEMA,
-                           ["first_seq", "last_seq", "first_ts", "last_ts"])
+    m = _adjacent_fails(_attempts(spark, source, delay), 2, whole_seconds(within), True, split)
     return _go(_alerts(m), out, checkpoint, available_now, trigger)
 
 
 def login_fail_triples_stream(spark: SparkSession, source: str, out: str, checkpoint: str, within="5 seconds",
-                              delay="3 seconds", available_now: bool = True, trigger: str | None = None) -> StreamingQuery:
+                              delay="3 seconds", split: int = 60, available_now: bool = True,
+                              trigger: str | None = None) -> StreamingQuery:
     """Three adjacent fails spanning less than ``within``, on a stream with ``delay`` disorder."""
-    m = state.run_machines(_attempts(spark, source, delay), ["user_id"], ["ts", "seq", "is_fail"], state.AdjacentMachine,
-                           {"steps": 3, "within": whole_seconds(within), "inclusive": False}, _ALERT_SCHEMA,
-                           ["first_seq", "last_seq", "first_ts", "last_ts"])
+    m = _adjacent_fails(_attempts(spark, source, delay), 3, whole_seconds(within), False, split)
     return _go(_alerts(m), out, checkpoint, available_now, trigger)
 
 

@@ -135,3 +135,14 @@ def test_hot_pages_stream_upserts_late_updates(spark, tmp_path):
     assert ranking[(datetime(2025, 6, 2, 0, 10, 5), 2)] == ("/a", 1)
     late = [r.seq for r in read_batches(spark, f"{out}/late").collect()]
     assert late == [5]
+
+
+def test_login_stream_pairs_across_time_buckets(spark, tmp_path, make_folder):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    events = [(i, 1, None, "fail", T + t) for i, t in enumerate([1, 2, 3, 5, 7, 8, 11])]
+    land(spark, src, "login_events", events[:4], events[4:], [(99, -1, None, "success", END)])
+    drain(jobs.login_fail_pairs_stream(spark, src, out, ck, split=2))   # buckets of 2 s: every pair crosses one
+    got = sorted(tuple(r) for r in read_batches(spark, out).select("first_seq", "last_seq").collect())
+    batch = logins.login_fail_pairs(spark, make_folder(login_events=events))
+    assert got == sorted(tuple(r) for r in batch.select("first_seq", "last_seq").collect())
+    assert got == [(0, 1), (1, 2), (2, 3), (3, 4), (4, 5)]
