@@ -185,32 +185,6 @@ class OrderStatusMachine(Machine):
         return None
 
 
-class DailyCapMachine(Machine):
-    """Counts a (user, ad, day) group's clicks in (ts, seq) order and warns on click limit + 1.
-
-    The key's last element is the day number at the local offset; the state is
-    dropped once the watermark passes that day's end.  Events are [ts, seq].
-    Emits (seq, ts).
-    """
-
-    def _day_end(self):
-        return (self.key[-1] + 1) * 86400 - self.p["offset"]
-
-    def step(self, ev):
-        n = self.ctx.get("n", 0) + 1
-        self.ctx = {"n": n}
-        return [(ev[1], ev[0])] if n == self.p["limit"] + 1 else []
-
-    def expired(self, wm):
-        return wm >= self._day_end()
-
-    def idle(self):
-        return False
-
-    def deadline(self):
-        return self._day_end() * 1000 - 1
-
-
 def _native(v):
     return v.item() if hasattr(v, "item") else v
 
