@@ -288,3 +288,23 @@ def test_published_messages_read_back_as_the_same_rows(spark, make_folder, tmp_p
     # a null behaviour comes back as the empty text it was published as
     assert got == sorted((u, i, c, b or "", t) for _, u, i, c, b, t in src if None not in (i, c))
     assert back.invalid.count() == 2
+
+
+def test_bursts_of_a_user_failing_continuously(spark):
+    """A made-up attack: fails every second or two for over an hour, with a few successes."""
+    import random
+
+    from eventide.operators import sequences
+    from tests import brute
+    rng = random.Random(7)
+    events, ts = [], T
+    for seq in range(3000):
+        ts += rng.choice([0, 1, 1, 2])
+        events.append((seq, 1, ts, rng.random() > 0.01))
+    events += [(5000 + i, 2, T + 3 * i, True) for i in range(50)]   # a second user, fails 3 s apart
+    df = spark.createDataFrame(events, "seq long, user_id long, ts long, is_fail boolean")
+    want = brute.fail_bursts(events)
+    for long_run in (None, 64):  # fold every segment; or resolve the long ones by pointer doubling
+        got = sorted(tuple(r) for r in sequences.fail_bursts(df, split=600, long_run=long_run)
+                     .select("user_id", "first_seq", "first_ts", "last_ts", "fail_count").collect())
+        assert got == want
