@@ -48,60 +48,59 @@ def hot_items_stream(spark: SparkSession, source: str, out: str, checkpoint: str
 
 def hot_items_from_feed(spark: SparkSession, source: str, out: str, checkpoint: str, n: int = 5,
                         available_now: bool = True, trigger: str | None = None,
-                        stream: DataFrame | None = None) -> StreamingQuery:
+                        stream: DataFrame | None = None, rejects: str | None = None):
     """Trending items from the behaviour topic: parse, skip invalid messages, rank closed windows.
 
     ``stream`` may be any stream with partition, offset and value columns (a
     topic read with :func:`eventide.sources.kafka.read_kafka`); by default the
     landed topic files under ``source`` are read.  A message redelivered under
-    the same partition and offset is counted once.
+    the same partition and offset is counted once.  With ``rejects`` a second
+    query writes the skipped messages with their reason there, and a list of
+    both queries is returned.
     """
     msgs = stream if stream is not None else read_table_stream(spark, source, "behavior_feed")
-    valid, _, values = ingest.csv_checks(F.col("value").cast("string"), ingest.BEHAVIOR_FIELDS)
+    valid, reason, values = ingest.csv_checks(F.col("value").cast("string"), ingest.BEHAVIOR_FIELDS)
     parsed = msgs.select("partition", "offset", valid.alias("_ok"), *values) \
         .where(F.col("_ok") & (F.col("behavior") == "pv") & F.col("item_id").isNotNull()) \
         .withColumn("event_time", F.col("ts")).withWatermark("event_time", "0 seconds")
     counts = windows.distinct_window_counts(parsed.withColumn("msg", F.struct("partition", "offset")),
                                             ["item_id"], "msg", "1 hour", "5 minutes")
-    return _go(counts, out, checkpoint, available_now, trigger, lambda df: windows.rank_closed_windows(df, "item_id", n))
-
-
-def page_views_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                      available_now: bool = True, trigger: str | None = None) -> StreamingQuery:
-    """Hourly page views, one row per hour as it closes, one view per seq."""
-    counts = windows.distinct_window_counts(_views(spark, source), [], "seq", "1 hour")
-    return _go(counts, out, checkpoint, available_now, trigger)
-
-
-def unique_visitors_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                           available_now: bool = True, trigger: str | None = None) -> StreamingQuery:
-    """Exact hourly unique visitors, one row per hour as it closes."""
-    counts = windows.distinct_window_counts(_views(spark, source), [], "user_id", "1 hour", count_col="uv")
-    return _go(counts, out, checkpoint, available_now, trigger)
-
-
-def uv_bitmap_stream_upsert(spark: SparkSession, source: str, out: str, checkpoint: str,
-                            available_now: bool = True, trigger: str | None = None) -> StreamingQuery:
-    """Bitmap unique visitors per hour, upserted into ``out/hourly`` as counts change.
-
-    The state holds one fixed-size bitmap per (hour, bitmap bucket) and is
-    owned by this query's checkpoint.  Each micro-batch's changed buckets are
-    upserted into ``out/buckets``; the touched hours are then re-summed and
-    upserted into ``out/hourly`` (window_end, uv).
+    ranked = _go(counts, out, checkpoint, available_now, trigger,
+                 lambda df: windows.rank_closed_windows(df, "item_id", n))
+    if rejects is None:
+        return ranked
+    skipped = msgs.select("partition", "offset", F.col("value").cast("string").alias("line"), reason.alias("reason")) \
+        .where(F.col("reason").isNotNull())
+    return [ranked, _go(skipped, rejects, f"{checkpoint}-rejects", available_now, trigger)]
+
+
+def ingest_behavior_feed_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
+                                offsets_per_file: int = 1 << 20, available_now: bool = True,
+                                trigger: str | None = None, stream: DataFrame | None = None) -> StreamingQuery:
+    """Parses the behaviour topic as it arrives: typed rows to ``out/rows``, refused ones to ``out/quarantine``.
+
+    Both tables are keyed by (partition, offset) and each micro-batch is
+    upserted into them (partitioned by topic partition and offset range), so
+    a message delivered again, in the same batch or any later one, is written
+    once, nothing is dropped for arriving late, and a replayed batch rewrites
+    the same rows.  The checkpoint records the offsets read, so a restart
+    resumes after the last committed micro-batch.
     """
-    views = _views(spark, source).withColumn("_off", bitmap_offset("user_id"))
-    per_bucket = views.groupBy(F.window("event_time", "1 hour").alias("_w"), F.bitmap_bucket_number("_off").alias("bucket")) \
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_off")).alias("_bm"))
-
-    def upsert(df: DataFrame, batch_id: int) -> None:
-        changed = df.select(F.col("_w.end").alias("window_end"), "bucket", F.bitmap_count("_bm").alias("bits"))
-        upsert_counts(changed, f"{out}/buckets", ["window_end", "bucket"], ["bits"])
-        hours = changed.select("window_end").distinct()
-        totals = read_upserted(df.sparkSession, f"{out}/buckets").join(hours, "window_end", "left_semi") \
-            .groupBy("window_end").agg(F.sum("bits").alias("uv"))
-        upsert_counts(totals, f"{out}/hourly", ["window_end"], ["uv"])
-
-    return start(per_bucket.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now, trigger)
+    msgs = stream if stream is not None else read_table_stream(spark, source, "behavior_feed")
+    valid, reason, values = ingest.csv_checks(F.col("value").cast("string"), ingest.BEHAVIOR_FIELDS)
+    checked = msgs.select("partition", "offset", F.col("value").cast("string").alias("line"),
+                          valid.alias("_valid"), reason.alias("reason"), *values)
+    fields = [name for name, _ in ingest.BEHAVIOR_FIELDS]
+    keys = ["partition", "offset"]
+    bucket = F.concat_ws("-", F.col("partition"), F.floor(F.col("offset") / F.lit(offsets_per_file)))
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        upsert_counts(df.where("_valid"), f"{out}/rows", keys, fields, bucket)
+        upsert_counts(df.where(~F.col("_valid")), f"{out}/quarantine", keys, ["line", "reason"], bucket)
+        df.unpersist()
+
+    return start(checked.writeStream.foreachBatch(write), checkpoint, available_now, trigger)
 
 
 # ---- marketing and ads ---------------------------------------------------------------
