@@ -332,14 +332,34 @@ def landing_ingest_stream(spark: SparkSession, source: str, out: str, checkpoint
     """Ingests newly landed CSV files of all four feeds.
 
     Writes ``out/lines`` (feed, file, line_no, valid), each feed's typed rows
-    to ``out/<feed>`` and refused lines to ``out/<feed>_quarantine``.  A line
-    landed twice (same file and line number) is taken once; that de-duplication
-    state lives in the checkpoint.
+    to ``out/<feed>`` and refused lines to ``out/<feed>_quarantine``, all
+    under ``batch_id=<n>``.  A line is written in the batch it first arrives
+    in: each micro-batch keeps only the (file, line_no) keys not found in the
+    lines of earlier batches (an anti-join), so a line landed twice is written
+    once, and a replayed batch compares against the same earlier batches and
+    rewrites the same rows.  No de-duplication state grows in the stream.
     """
-    raw = read_table_stream(spark, source, "raw_lines").dropDuplicates(["file", "line_no"])
-    outputs = {"lines": lambda df: ingest.feed_validity(df)}
+    raw = read_table_stream(spark, source, "raw_lines")
+    keys = ["file", "line_no"]
+    lines_path = f"{out}/lines"
+    write_lines = batch_table_writer(lines_path)
+    writers = {}
     for feed in ingest.FEED_FIELDS:
-        outputs[feed] = (lambda f: lambda df: ingest.ingest_feed(df, f).valid)(feed)
-        outputs[f"{feed}_quarantine"] = (lambda f: lambda df: ingest.ingest_feed(df, f).invalid)(feed)
-    return start(raw.writeStream.foreachBatch(multi_table_writer(outputs, out)), checkpoint, available_now, trigger)
+        writers[feed] = batch_table_writer(f"{out}/{feed}")
+        writers[f"{feed}_quarantine"] = batch_table_writer(f"{out}/{feed}_quarantine")
 
+    def write(df: DataFrame, batch_id: int) -> None:
+        spark_ = df.sparkSession
+        fresh = ingest.landed_lines(df.select("feed", "file", "line_no", "line"))
+        if path_exists(spark_, lines_path):
+            seen = spark_.read.parquet(lines_path).where(F.col("batch_id") < batch_id).select(*keys)
+            fresh = fresh.join(seen, keys, "left_anti")
+        fresh = fresh.persist()
+        write_lines(ingest.feed_validity(fresh), batch_id)
+        for feed in ingest.FEED_FIELDS:
+            result = ingest.ingest_feed(fresh, feed)
+            writers[feed](result.valid, batch_id)
+            writers[f"{feed}_quarantine"](result.invalid, batch_id)
+        fresh.unpersist()
+
+    return start(raw.writeStream.foreachBatch(write), checkpoint, available_now, trigger)
