@@ -1,9 +1,14 @@
 import os
 import shutil
 import tempfile
+import time
 
 import pytest
 
+# Collected timestamps become naive datetimes in the process's local zone; pin it to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 from eventide.session import build_session
 
 

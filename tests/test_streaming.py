@@ -36,7 +36,7 @@ def test_page_views_stream_counts_once_and_drops_only_late_rows(spark, tmp_path)
           (4, 4, 1, 1, "pv", T + 3650), (5, 5, 1, 1, "cart", T + 9000)],
          [(6, 0, 0, 0, "pv", END)])
     drain(jobs.page_views_stream(spark, src, out, ck))
-    got = {r.window_end.timestamp(): r.cnt for r in read_batches(spark, out).collect()}
+    got = {int(r.t): r.cnt for r in read_batches(spark, out).select(F.unix_seconds("window_end").alias("t"), "cnt").collect()}
     assert got[T + 7200] == 2            # seq 2 and 4
     assert got[T + 3600] in (1, 2)       # seq 1 once; seq 3 may be left out
     assert END + 3600 not in got         # the marker's own hour never closes
@@ -146,3 +146,23 @@ def test_login_stream_pairs_across_time_buckets(spark, tmp_path, make_folder):
     batch = logins.login_fail_pairs(spark, make_folder(login_events=events))
     assert got == sorted(tuple(r) for r in batch.select("first_seq", "last_seq").collect())
     assert got == [(0, 1), (1, 2), (2, 3), (3, 4), (4, 5)]
+
+
+def test_feed_ranking_skips_and_keeps_invalid_messages(spark, tmp_path):
+    """Messages are made up for the test, including broken ones."""
+    from datetime import datetime
+    src, out, ck, rej = (str(tmp_path / n) for n in ("src", "out", "ck", "rej"))
+    at = datetime(2025, 6, 2)
+    msgs = [("behavior-events", 0, 0, at, f"1,7,3,pv,{T + 10}"),
+            ("behavior-events", 0, 0, at, f"1,7,3,pv,{T + 10}"),          # delivered twice
+            ("behavior-events", 1, 0, at, f"2,7,3,pv,{T + 20}"),
+            ("behavior-events", 1, 1, at, f"3,8x,3,pv,{T + 30}"),         # letter in a number
+            ("behavior-events", 1, 2, at, None),
+            ("behavior-events", 2, 0, at, f"4,9,3,PV,{T + 40}")]          # not a view
+    land(spark, src, "behavior_feed", msgs, [("behavior-events", 0, 1, at, f"0,0,0,pv,{END}")])
+    for q in jobs.hot_items_from_feed(spark, src, out, ck, rejects=rej):
+        drain(q)
+    ranked = read_batches(spark, out).where(F.unix_seconds("window_end") == T + 300)
+    first = sorted((r.rank, r.item_id, r.cnt) for r in ranked.collect())
+    assert first == [(1, 7, 2)]
+    assert sorted(r.reason for r in read_batches(spark, rej).collect()) == ["bad item_id", "null line"]
