@@ -287,12 +287,19 @@ def _orders(spark: SparkSession, source: str, delay: str) -> DataFrame:
 
 
 def order_pay_timeout_stream(spark: SparkSession, source: str, out: str, checkpoint: str, timeout="15 minutes",
-                             delay="0 seconds", available_now: bool = True, trigger: str | None = None) -> StreamingQuery:
-    """Creates paired with their next pay; timeouts fire on event-time timers.  Output by status."""
+                             delay="0 seconds", split: int = 4 * 3600, available_now: bool = True,
+                             trigger: str | None = None) -> StreamingQuery:
+    """Creates paired with their next pay; timeouts fire on event-time timers.  Output by status.
+
+    Each order's timeline is cut into ``split``-second buckets with the next
+    bucket's first ``timeout`` seconds copied in as context, so an order with
+    a large share of the events is spread over several keys.
+    """
     limit = whole_seconds(timeout)
-    m = state.run_machines(_orders(spark, source, delay), ["order_id"], ["ts", "seq", "event_type"],
+    parted = time_split(_orders(spark, source, delay), "ts", limit, max(split, limit), direction="forward")
+    m = state.run_machines(parted, ["order_id", "_part"], ["ts", "seq", "event_type", "_home"],
                            state.FollowedByMachine, {"first": "create", "then": "pay", "within": limit},
-                           "order_id long, create_seq long, create_t long, status string, pay_seq long",
+                           "order_id long, _part long, create_seq long, create_t long, status string, pay_seq long",
                            ["create_seq", "create_t", "status", "pay_seq"])
     result = m.select("order_id", "create_seq", F.timestamp_seconds("create_t").alias("create_ts"), "status", "pay_seq",
                       F.timestamp_seconds(F.col("create_t") + F.lit(limit)).alias("deadline_ts"))

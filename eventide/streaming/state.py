@@ -111,13 +111,18 @@ class BurstMachine(Machine):
 class FollowedByMachine(Machine):
     """Each create is paired with the next pay; a gap under ``within`` s is paid.
 
-    Events are [ts, seq, event_type].  Emits (create_seq, create_ts, status, pay_seq).
+    Events are [ts, seq, event_type] or [ts, seq, event_type, home]; with a
+    home flag (keys split into time buckets, the next bucket's first
+    ``within`` seconds copied in as context) only home creates are opened.
+    Emits (create_seq, create_ts, status, pay_seq).
     """
 
     def step(self, ev):
-        ts, seq, typ = ev
+        ts, seq, typ = ev[:3]
         opened = self.ctx.get("o", [])
         if typ == self.p["first"]:
+            if len(ev) > 3 and not ev[3]:
+                return []
             self.ctx = {"o": opened + [[seq, ts]]}
             return []
         if typ != self.p["then"]:

@@ -166,3 +166,24 @@ def test_feed_ranking_skips_and_keeps_invalid_messages(spark, tmp_path):
     first = sorted((r.rank, r.item_id, r.cnt) for r in ranked.collect())
     assert first == [(1, 7, 2)]
     assert sorted(r.reason for r in read_batches(spark, rej).collect()) == ["bad item_id", "null line"]
+
+
+def test_order_timeout_stream_across_time_buckets(spark, tmp_path, make_folder):
+    import random
+    rng = random.Random(11)
+    events, seq = [], 0
+    for order in range(40):
+        t = T + rng.randrange(0, 20_000)
+        for typ in rng.sample(["create", "create", "pay", "pay", "refund"], 4):
+            events.append((seq, order, typ, "x" if typ == "pay" else "", t))
+            seq += 1
+            t += rng.choice([1, 300, 899, 900, 1500])
+    events.sort(key=lambda e: e[4])   # on time: arrival follows event time
+    events = [(i, *e[1:]) for i, e in enumerate(events)]
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    land(spark, src, "order_events", events[:80], events[80:], [(999, -1, "modify", "", END)])
+    drain(jobs.order_pay_timeout_stream(spark, src, out, ck, split=900))   # buckets no longer than the timeout
+    cols = ["create_seq", "status", "pay_seq"]
+    got = sorted(tuple(r) for r in read_batches(spark, out).select(*cols).collect())
+    batch = orders.order_pay_timeout(spark, make_folder(order_events=events))
+    assert got == sorted(tuple(r) for r in batch.select(*cols).collect())
