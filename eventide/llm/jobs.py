@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventide.llm import decontamination, quality, url_filter
+from eventide.llm import decontamination, quality, toxicity, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +29,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     ledger = quality.quality_ledger(_table(spark, folder, "documents").select("doc_id", "text"))
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          (~quality.passes("base")).alias("base_failed"), quality.passes("v1").alias("kept"), "failures")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score.  A fixed quarter of the labels is held out to measure it."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
+    model = toxicity.fit_toxicity(docs.join(labels, "doc_id"))
+    scored = model.score(docs.withColumn("held_out", held_out))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
