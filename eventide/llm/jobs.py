@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventide.llm import decontamination, quality, secret_scan, toxicity, url_filter
+from eventide.llm import decontamination, main_text, quality, secret_scan, toxicity, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +54,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     kinds = [rule.kind for rule in secret_scan.BASE_RULES]
     base = F.filter("secrets", lambda s: s["kind"].isin(kinds))
     return found.select("doc_id", *map(count, kinds), F.sha2(listed(base), 256).alias("base_sha256"), listed("secrets").alias("spans"))
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    extracted = main_text.with_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return extracted.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
