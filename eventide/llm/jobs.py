@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventide.llm import decontamination, main_text, quality, secret_scan, toxicity, url_filter
+from eventide.llm import decontamination, main_text, ngram_join, piece_tokens, quality, secret_scan, toxicity, url_filter
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document comes from benchmark items, and from which."""
-    found = decontamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    found = decontamination.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
@@ -21,21 +24,21 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address may be crawled, and the rule that says so."""
-    return url_filter.judge_urls(_table(spark, folder, "pages")).drop("url")
+    return url_filter.judge_urls(table(spark, folder, "pages")).drop("url")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality ledger of all documents with the current policy's verdict."""
-    ledger = quality.quality_ledger(_table(spark, folder, "documents").select("doc_id", "text"))
+    ledger = quality.quality_ledger(table(spark, folder, "documents").select("doc_id", "text"))
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          (~quality.passes("base")).alias("base_failed"), quality.passes("v1").alias("kept"), "failures")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity score.  A fixed quarter of the labels is held out to measure it."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    docs = table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
+    labels = table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
     model = toxicity.fit_toxicity(docs.join(labels, "doc_id"))
     scored = model.score(docs.withColumn("held_out", held_out))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
@@ -43,7 +46,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds credentials; the digest covers the three base kinds."""
-    found = secret_scan.with_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
+    found = secret_scan.with_secrets(table(spark, folder, "documents").select("doc_id", "text"))
 
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -58,5 +61,21 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page as plain text."""
-    extracted = main_text.with_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    extracted = main_text.with_main_text(table(spark, folder, "pages").select("page_id", "url", "html"))
     return extracted.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def piece_model(path: str | None = None) -> bytes:
+    """The model file to encode with, by default the one in TOKENIZER_DIR."""
+    return Path(path or Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model").read_bytes()
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as piece ids, ready for training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return piece_tokens.encode_texts(docs, piece_model()).select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-equal documents that each document belongs to."""
+    return ngram_join.similar_texts(table(spark, folder, "documents").select("doc_id", "text"))

@@ -42,3 +42,25 @@ def join_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for offset in range(size if count > 0 else 0):
         out = mix(out * MIX_B + words[offset:offset + count] + np.uint64(offset + 1))
     return out
+
+
+#: A random value for each byte, from a fixed seed.
+BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
+_GAPS = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words between ASCII white space: (hashes, text number, end in its text)."""
+    joined = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
+    inside = ~_GAPS[joined]
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
+    starts, ends = edges[::2], edges[1::2]
+    begins = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    number = np.searchsorted(begins, starts, "right") - 1
+    if not len(starts):
+        return np.zeros(0, np.uint64), number, ends
+    letters = np.flatnonzero(inside)
+    place = letters - np.repeat(starts, ends - starts)
+    powers = np.cumprod(np.full(int(place.max()) + 1, MIX_A))
+    sums = np.add.reduceat(BYTE_VALUES[joined[letters]] * powers[place], np.cumsum(ends - starts) - (ends - starts))
+    return mix(sums + (ends - starts).astype(np.uint64)), number, ends - begins[number]
