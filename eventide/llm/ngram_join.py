@@ -28,6 +28,8 @@ PERCENT = 90
 #: Slots of the frequency sketch, and how many blocks it is summed up in.
 SLOTS, BLOCKS = 1 << 20, 64
 BATCH_CHARS = 4 << 20
+#: Bits of a set's parity sketch.
+PARITY = 512
 
 
 def shingle_sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
@@ -99,14 +101,31 @@ def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 masks = [int(np.bitwise_or.reduce(np.uint64(1) << (mix(p) & np.uint64(63)), initial=np.uint64(0)).view(np.int64))
                          for p in prefixes[1:]]
                 prints = (int(found.sum().view(np.int64)), int(mix(found).sum().view(np.int64))) if n else (0, 0)
-                rows.append((n, *prints, float(common.astype(np.float32).mean()) if n else 0.0, prefixes[0].view(np.int64), *masks))
+                odd = np.packbits(np.bincount((found >> np.uint64(40)).astype(np.int64) % PARITY, minlength=PARITY) & 1)
+                rows.append((n, *prints, float(common.astype(np.float32).mean()) if n else 0.0, prefixes[0].view(np.int64), *masks, odd.view(np.int64)))
             columns = list(zip(*rows, strict=True))
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float32(), pa.list_(pa.int64()), pa.int64(), pa.int64()]
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float32(), pa.list_(pa.int64()), pa.int64(), pa.int64(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
-                ["id", "n", "print1", "print2", "typical", "prefix", "mask2", "mask3"])
+                ["id", "n", "print1", "print2", "typical", "prefix", "mask2", "mask3", "parity"])
 
-    return docs.mapInArrow(profile, "id long, n long, print1 long, print2 long, typical float, prefix array<long>, mask2 long, mask3 long")
+    return docs.mapInArrow(profile, "id long, n long, print1 long, print2 long, typical float, prefix array<long>, "
+                                    "mask2 long, mask3 long, parity array<long>")
+
+
+def plausible_pairs(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """Those (a, b) pairs that pass the other two prefix filters, and whose sizes and parities allow enough overlap.
+
+    Each shingle that only one set has flips one bit of its parity sketch, so
+    the bits that differ are never more than the shingles that differ.
+    """
+    traits = ("n", "mask2", "mask3", "parity")
+    for side in ("a", "b"):
+        pairs = pairs.join(profiles.select(F.col("id").alias(side), *[F.col(name).alias(f"{name}_{side}") for name in traits]), side)
+    return pairs.where(f"""100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)
+        and (mask2_a & mask2_b) <> 0 and (mask3_a & mask3_b) <> 0
+        and {100 + percent} * aggregate(zip_with(parity_a, parity_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)
+            <= {100 - percent} * (n_a + n_b)""").select("a", "b")
 
 
 def verify_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -147,7 +166,7 @@ def similar_texts(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     named = firsts.select("key", "id")
     ties = (shared.where("key <> hub").select("key", "hub").distinct()
             .join(named.toDF("key", "a"), "key").join(named.toDF("hub", "b"), "hub").select("a", "b"))
-    linked = written(verify_pairs(ties, docs, size, percent), "links")
+    linked = written(verify_pairs(plausible_pairs(ties, firsts, percent), docs, size, percent), "links")
 
     parts = connected_components(linked)
     details = firsts.select("key", "id", "n", "mask2", "mask3").join(parts.withColumnRenamed("node", "id"), "id", "left")
@@ -158,7 +177,7 @@ def similar_texts(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     close = (F.col("id") < F.col("id_b")) & (F.col("part") != F.col("part_b")) & F.expr(
         f"100 * least(n, n_b) >= {percent} * greatest(n, n_b) and (mask2 & mask2_b) <> 0 and (mask3 & mask3_b) <> 0")
     crossing = rest.join(other, "token").where(close).select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct()
-    links = linked.unionByName(verify_pairs(crossing, docs, size, percent))
+    links = linked.unionByName(verify_pairs(plausible_pairs(crossing, firsts, percent), docs, size, percent))
 
     parts = connected_components(links)
     found = sets.join(parts, F.col("set") == F.col("node"), "left").select(*keys, F.coalesce("component", "set").alias("component_id"))
