@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventide.llm import decontamination, main_text, ngram_join, piece_tokens, quality, secret_scan, toxicity, url_filter
+from eventide.llm import decontamination, main_text, ngram_join, paragraph_dedup, piece_tokens, quality, secret_scan, toxicity, url_filter
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +79,8 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-equal documents that each document belongs to."""
     return ngram_join.similar_texts(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paragraph that repeats in the corpus, with the group it belongs to."""
+    return paragraph_dedup.repeated_paragraphs(table(spark, folder, "documents").select("doc_id", "text"))

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from eventide.llm.components import connected_components, written
 from eventide.llm.text import join_hashes, mix, word_hashes
@@ -28,8 +28,11 @@ PERCENT = 90
 #: Slots of the frequency sketch, and how many blocks it is summed up in.
 SLOTS, BLOCKS = 1 << 20, 64
 BATCH_CHARS = 4 << 20
-#: Bits of a set's parity sketch.
+#: Bits of a set's parity sketch, kept in longs.
 PARITY = 512
+PARITIES = [f"parity{i}" for i in range(PARITY // 64)]
+#: Texts to verify are picked by a broadcast list of up to this many ids (8 bytes each), and by shuffle beyond it.
+BROADCAST_IDS = 2_000_000
 
 
 def shingle_sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
@@ -102,30 +105,34 @@ def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                          for p in prefixes[1:]]
                 prints = (int(found.sum().view(np.int64)), int(mix(found).sum().view(np.int64))) if n else (0, 0)
                 odd = np.packbits(np.bincount((found >> np.uint64(40)).astype(np.int64) % PARITY, minlength=PARITY) & 1)
-                rows.append((n, *prints, float(common.astype(np.float32).mean()) if n else 0.0, prefixes[0].view(np.int64), *masks, odd.view(np.int64)))
+                rows.append((n, *prints, float(common.astype(np.float32).mean()) if n else 0.0, prefixes[0].view(np.int64), *masks, *odd.view(np.int64)))
             columns = list(zip(*rows, strict=True))
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float32(), pa.list_(pa.int64()), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float32(), pa.list_(pa.int64()), *[pa.int64()] * (2 + len(PARITIES))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
-                ["id", "n", "print1", "print2", "typical", "prefix", "mask2", "mask3", "parity"])
+                ["id", "n", "print1", "print2", "typical", "prefix", "mask2", "mask3", *PARITIES])
 
     return docs.mapInArrow(profile, "id long, n long, print1 long, print2 long, typical float, prefix array<long>, "
-                                    "mask2 long, mask3 long, parity array<long>")
+                                    "mask2 long, mask3 long, " + ", ".join(f"{name} long" for name in PARITIES))
 
 
-def plausible_pairs(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    """Those (a, b) pairs that pass the other two prefix filters, and whose sizes and parities allow enough overlap.
+TRAITS = ["n", "mask2", "mask3", *PARITIES]
+
+
+def _plausible(percent: int) -> str:
+    """Whether texts with TRAITS `x_a` and `x_b` pass the other two prefix filters and can overlap enough.
 
     Each shingle that only one set has flips one bit of its parity sketch, so
     the bits that differ are never more than the shingles that differ.
     """
-    traits = ("n", "mask2", "mask3", "parity")
-    for side in ("a", "b"):
-        pairs = pairs.join(profiles.select(F.col("id").alias(side), *[F.col(name).alias(f"{name}_{side}") for name in traits]), side)
-    return pairs.where(f"""100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)
+    differ = " + ".join(f"bit_count({name}_a ^ {name}_b)" for name in PARITIES)
+    return f"""100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)
         and (mask2_a & mask2_b) <> 0 and (mask3_a & mask3_b) <> 0
-        and {100 + percent} * aggregate(zip_with(parity_a, parity_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)
-            <= {100 - percent} * (n_a + n_b)""").select("a", "b")
+        and {100 + percent} * ({differ}) <= {100 - percent} * (n_a + n_b)"""
+
+
+def _side(frame: DataFrame, side: str, *more: str | Column) -> DataFrame:
+    return frame.select(*more, F.col("id").alias(side), *[F.col(name).alias(f"{name}_{side}") for name in TRAITS])
 
 
 def verify_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -142,6 +149,9 @@ def verify_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) ->
                         kept.append(i)
             yield pa.RecordBatch.from_arrays([pa.array([c[i] for i in kept], pa.int64()) for c in (a, b)], ["a", "b"])
 
+    pairs = written(pairs, "pairs")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    docs = docs.join(F.broadcast(needed) if needed.count() <= BROADCAST_IDS else needed, "id", "left_semi")
     with_left = pairs.join(docs.toDF("a", "left"), "a")
     return with_left.join(docs.toDF("b", "right"), "b").select("a", "b", "left", "right").mapInArrow(check, "a long, b long")
 
@@ -158,26 +168,24 @@ def similar_texts(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     sets = profiles.where("n > 0").groupBy(*keys).agg(F.min("id").alias("set"))
     # A text's key sorts by how typical it is; should two texts share one, they only get more candidates.
     key = F.shiftleft((F.col("typical") * 16).cast("long"), 53) + F.shiftrightunsigned(F.xxhash64("id"), 11)
-    firsts = (profiles.where("n > 0").join(sets.select(F.col("set").alias("id")), "id", "left_semi")
-              .withColumn("key", key))
+    firsts = written(profiles.where("n > 0").join(sets.select(F.col("set").alias("id")), "id", "left_semi")
+                     .withColumn("key", key), "firsts")
     tokens = firsts.select("key", F.explode("prefix").alias("token"))
     hubs = tokens.groupBy("token").agg(F.count("*").alias("texts"), F.max("key").alias("hub")).where("texts > 1").drop("texts")
     shared = written(tokens.join(hubs, "token"), "tokens")
-    named = firsts.select("key", "id")
     ties = (shared.where("key <> hub").select("key", "hub").distinct()
-            .join(named.toDF("key", "a"), "key").join(named.toDF("hub", "b"), "hub").select("a", "b"))
-    linked = written(verify_pairs(plausible_pairs(ties, firsts, percent), docs, size, percent), "links")
+            .join(_side(firsts, "a", "key"), "key").join(_side(firsts, "b", F.col("key").alias("hub")), "hub")
+            .where(_plausible(percent)).select("a", "b"))
+    linked = written(verify_pairs(ties, docs, size, percent), "links")
 
     parts = connected_components(linked)
-    details = firsts.select("key", "id", "n", "mask2", "mask3").join(parts.withColumnRenamed("node", "id"), "id", "left")
+    details = firsts.select("key", "id", *TRAITS).join(parts.withColumnRenamed("node", "id"), "id", "left")
     placed = shared.join(details.withColumn("part", F.coalesce("component", "id")), "key")
     open_tokens = placed.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("token")
-    rest = placed.where("key <> hub").join(open_tokens, "token").select("token", "id", "n", "part", "mask2", "mask3")
-    other = rest.select("token", *[F.col(name).alias(f"{name}_b") for name in ("id", "n", "part", "mask2", "mask3")])
-    close = (F.col("id") < F.col("id_b")) & (F.col("part") != F.col("part_b")) & F.expr(
-        f"100 * least(n, n_b) >= {percent} * greatest(n, n_b) and (mask2 & mask2_b) <> 0 and (mask3 & mask3_b) <> 0")
-    crossing = rest.join(other, "token").where(close).select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct()
-    links = linked.unionByName(verify_pairs(plausible_pairs(crossing, firsts, percent), docs, size, percent))
+    rest = placed.where("key <> hub").join(open_tokens, "token")
+    crossing = (_side(rest, "a", "token", F.col("part").alias("part_a")).join(_side(rest, "b", "token", F.col("part").alias("part_b")), "token")
+                .where("a < b and part_a <> part_b and " + _plausible(percent)).select("a", "b").distinct())
+    links = linked.unionByName(verify_pairs(crossing, docs, size, percent))
 
     parts = connected_components(links)
     found = sets.join(parts, F.col("set") == F.col("node"), "left").select(*keys, F.coalesce("component", "set").alias("component_id"))
