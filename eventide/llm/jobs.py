@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventide.llm import decontamination, main_text, ngram_join, paragraph_dedup, piece_tokens, quality, secret_scan, toxicity, url_filter
+from eventide.llm import decontamination, long_repeats, main_text, ngram_join, paragraph_dedup, piece_tokens, quality, secret_scan, toxicity, url_filter
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +84,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every paragraph that repeats in the corpus, with the group it belongs to."""
     return paragraph_dedup.repeated_paragraphs(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def long_repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the long strings that earlier documents have."""
+    cut = long_repeats.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["begin"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
