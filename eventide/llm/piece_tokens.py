@@ -16,6 +16,7 @@ from functools import lru_cache
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
@@ -207,7 +208,7 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", ids: str = "
 def decode_ids(docs: DataFrame, model: bytes, ids: str = "ids", text: str = "text") -> DataFrame:
     """`docs` with `text`, spelt from piece ids; no ids give an empty text.  A column named `text` is replaced."""
     @F.pandas_udf("string")
-    def decode(batches: Iterator) -> Iterator:
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for series in batches:
             yield series.map(lambda value: "" if value is None else coder_for(model).decode(np.asarray(value)))
     return docs.withColumn(text, decode(F.col(ids)))
