@@ -39,10 +39,10 @@ def is_strict_integer(text: Column, kind: str = "long") -> Column:
 
 
 def log_zone_seconds(zone: Column) -> Column:
-    """'+0800' to 28800 seconds, '-0530' to -19800."""
+    """'+0800' to 28800 seconds, '-0530' to -19800; null for anything else."""
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hours = F.substring(zone, 2, 2).cast("int")
-    minutes = F.substring(zone, 4, 2).cast("int")
+    hours = F.substring(zone, 2, 2).try_cast("int")
+    minutes = F.substring(zone, 4, 2).try_cast("int")
     return sign * (hours * 3600 + minutes * 60)
 
 

@@ -213,8 +213,8 @@ def blacklist_warnings_stream(spark: SparkSession, source: str, out: str, checkp
             "user_id", "ad_id", "day", "seq", F.timestamp_seconds("ts").alias("ts"),
             F.lit(limit).cast("int").alias("clicks"))
         write_warnings(warned, batch_id)
-        spark_.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         batch_counts.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic") \
             .partitionBy("day", "batch_id").parquet(counts_path)
         dated.unpersist()
 
@@ -225,7 +225,7 @@ def blacklist_warnings_stream(spark: SparkSession, source: str, out: str, checkp
 
 def _attempts(spark: SparkSession, source: str, delay: str) -> DataFrame:
     s = read_table_stream(spark, source, "login_events")
-    s = windows.with_event_time(s, "ts", delay=delay).dropDuplicates(["seq", "event_time"])
+    s = windows.with_event_time(s, "ts", delay=delay, inclusive=True).dropDuplicates(["seq", "event_time"])
     return s.withColumn("is_fail", F.coalesce(F.col("login_state") == "fail", F.lit(False)))
 
 
@@ -283,7 +283,7 @@ def login_fail_bursts_stream(spark: SparkSession, source: str, out: str, checkpo
 
 def _orders(spark: SparkSession, source: str, delay: str) -> DataFrame:
     s = read_table_stream(spark, source, "order_events")
-    return windows.with_event_time(s, "ts", delay=delay).dropDuplicates(["seq", "event_time"])
+    return windows.with_event_time(s, "ts", delay=delay, inclusive=True).dropDuplicates(["seq", "event_time"])
 
 
 def order_pay_timeout_stream(spark: SparkSession, source: str, out: str, checkpoint: str, timeout="15 minutes",
@@ -323,7 +323,7 @@ def _pays_and_receipts(spark: SparkSession, pay_source: str, receipt_source: str
     pays = only_payments(_orders(spark, pay_source, delay)) \
         .select("tx_id", "order_id", F.col("seq").alias("pay_seq"), F.col("event_time").alias("pay_ts"))
     receipts = read_table_stream(spark, receipt_source, "receipt_events")
-    receipts = windows.with_event_time(receipts, "ts", delay=delay).dropDuplicates(["seq", "event_time"]) \
+    receipts = windows.with_event_time(receipts, "ts", delay=delay, inclusive=True).dropDuplicates(["seq", "event_time"]) \
         .select(F.col("tx_id").alias("r_tx"), F.col("seq").alias("receipt_seq"),
                 F.col("event_time").alias("receipt_ts"), "channel")
     return pays, receipts

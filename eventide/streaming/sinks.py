@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,8 +19,7 @@ def batch_table_writer(path: str, transform: Callable[[DataFrame], DataFrame] |
     """
     def write(df: DataFrame, batch_id: int) -> None:
         out = transform(df) if transform else df
-        df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
+        out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("batch_id", *(partition_by or [])).parquet(path)
     return write
 
@@ -59,8 +59,8 @@ def read_batches(spark, path: str, schema: str | None = None) -> DataFrame:
     """
     try:
         return spark.read.parquet(path).drop("batch_id")
-    except Exception:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return spark.createDataFrame([], schema)
 

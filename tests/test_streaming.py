@@ -187,3 +187,24 @@ def test_order_timeout_stream_across_time_buckets(spark, tmp_path, make_folder):
     got = sorted(tuple(r) for r in read_batches(spark, out).select(*cols).collect())
     batch = orders.order_pay_timeout(spark, make_folder(order_events=events))
     assert got == sorted(tuple(r) for r in batch.select(*cols).collect())
+
+
+def test_access_log_stream_quarantines_bad_zones(spark, tmp_path):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    times = ["+0800", " +0800", "UTC", "+08xx"]
+    land(spark, src, "access_log", [(i, f"1.2.3.4 - - 02/06/2025:10:00:00 {zone} GET /a") for i, zone in enumerate(times)])
+    drain(jobs.ingest_access_log_stream(spark, src, out, ck))
+    rows = {folder.name: sorted(r.seq for r in read_batches(spark, str(folder)).collect()) for folder in (tmp_path / "out").iterdir()}
+    assert sorted(rows.values()) == [[0], [1, 2, 3]]
+
+
+def test_rows_exactly_at_the_allowed_delay_count(spark, tmp_path):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    land(spark, src, "login_events", [(0, 9, None, "success", T + 3)], [(1, 9, None, "success", T + 3)],
+         [(2, 9, None, "success", T + 3)], [(3, 1, None, "fail", T), (4, 1, None, "fail", T + 1)], [(5, -1, None, "success", END)])
+    drain(jobs.login_fail_pairs_stream(spark, src, out, ck))
+    assert [(r.first_seq, r.last_seq) for r in read_batches(spark, out).collect()] == [(3, 4)]
+    src, out, ck = str(tmp_path / "src2"), str(tmp_path / "out2"), str(tmp_path / "ck2")
+    land(spark, src, "order_events", *[[(i, i, "create", "", T)] for i in range(4)], [(9, -1, "modify", "", END)])
+    drain(jobs.order_pay_timeout_stream(spark, src, out, ck))
+    assert sorted(r.create_seq for r in read_batches(spark, out).collect()) == [0, 1, 2, 3]
