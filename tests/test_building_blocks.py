@@ -5,6 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from eventide.operators import sequences
 from eventide.operators.partitioning import prior_max_by_seq, rank_in_group, time_split
 from eventide.operators.windows import native_window_counts, window_counts
 from eventide.sources.sinks import read_upserted, route_by_status, upsert_counts
@@ -75,3 +76,13 @@ def test_route_by_status_writes_one_folder_per_status(spark, tmp_path):
     back = spark.read.parquet(f"{path}/status=paid")
     assert sorted(r.order_id for r in back.collect()) == [1, 3]
     assert spark.read.parquet(path).count() == 3
+
+
+def test_fail_runs_cross_time_buckets(spark):
+    """A run that spans many buckets, and one whose ending event is buckets later, equal the one-bucket result."""
+    states = [("fail", t) for t in (0, 2, 3, 9, 14)] + [("success", 40), ("fail", 41), ("other", 42), ("fail", 90), ("success", 300)]
+    rows = [(seq, 1, t, state == "fail", state == "success") for seq, (state, t) in enumerate(states)]
+    events = spark.createDataFrame(rows, "seq long, user_id long, ts long, is_fail boolean, entered boolean")
+    found = [sorted(map(tuple, sequences.fail_runs_before(events, "user_id", split=split).collect())) for split in (5, 7, 3600)]
+    assert found[0] == found[1] == found[2]
+    assert [(r[2], r[4], r[7]) for r in found[0]] == [(5, 5, True), (7, 1, False), (9, 1, False)]
