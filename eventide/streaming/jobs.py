@@ -25,6 +25,10 @@ from eventide.streaming import state, windows
 from eventide.streaming.sinks import batch_table_writer, multi_table_writer, start
 
 
+#: Event times from here on (the year 5138) are milliseconds that were read as seconds.
+FAR_TIME_S = 100_000_000_000
+
+
 def _go(df: DataFrame, out: str, checkpoint: str, available_now: bool, trigger: str | None,
         transform=None, mode: str = "append", partition_by=None) -> StreamingQuery:
     w = df.writeStream.outputMode(mode).foreachBatch(batch_table_writer(out, transform, partition_by))
@@ -54,24 +58,34 @@ def hot_items_from_feed(spark: SparkSession, source: str, out: str, checkpoint:
     ``stream`` may be any stream with partition, offset and value columns (a
     topic read with :func:`eventide.sources.kafka.read_kafka`); by default the
     landed topic files under ``source`` are read.  A message redelivered under
-    the same partition and offset is counted once.  With ``rejects`` a second
-    query writes the skipped messages with their reason there, and a list of
-    both queries is returned.
+    the same partition and offset is counted once.
+
+    Some producers send milliseconds, which read as seconds lie tens of
+    thousands of years ahead.  One such message would close every window of
+    today, so messages dated from ``FAR_TIME_S`` on are ranked by a query of
+    their own, with its own watermark, into ``<out>-far``.  With ``rejects`` a
+    further query writes the skipped messages with their reason there.
+    Returns the list of queries.
     """
     msgs = stream if stream is not None else read_table_stream(spark, source, "behavior_feed")
     valid, reason, values = ingest.csv_checks(F.col("value").cast("string"), ingest.BEHAVIOR_FIELDS)
     parsed = msgs.select("partition", "offset", valid.alias("_ok"), *values) \
-        .where(F.col("_ok") & (F.col("behavior") == "pv") & F.col("item_id").isNotNull()) \
-        .withColumn("event_time", F.col("ts")).withWatermark("event_time", "0 seconds")
-    counts = windows.distinct_window_counts(parsed.withColumn("msg", F.struct("partition", "offset")),
-                                            ["item_id"], "msg", "1 hour", "5 minutes")
-    ranked = _go(counts, out, checkpoint, available_now, trigger,
-                 lambda df: windows.rank_closed_windows(df, "item_id", n))
-    if rejects is None:
-        return ranked
-    skipped = msgs.select("partition", "offset", F.col("value").cast("string").alias("line"), reason.alias("reason")) \
-        .where(F.col("reason").isNotNull())
-    return [ranked, _go(skipped, rejects, f"{checkpoint}-rejects", available_now, trigger)]
+        .where(F.col("_ok") & (F.col("behavior") == "pv") & F.col("item_id").isNotNull())
+    far = F.col("ts") >= F.timestamp_seconds(F.lit(FAR_TIME_S))
+
+    def ranked(rows: DataFrame, suffix: str) -> StreamingQuery:
+        timed = rows.withColumn("event_time", F.col("ts")).withWatermark("event_time", "0 seconds")
+        counts = windows.distinct_window_counts(timed.withColumn("msg", F.struct("partition", "offset")),
+                                                ["item_id"], "msg", "1 hour", "5 minutes")
+        return _go(counts, out + suffix, checkpoint + suffix, available_now, trigger,
+                   lambda df: windows.rank_closed_windows(df, "item_id", n))
+
+    queries = [ranked(parsed.where(~far), ""), ranked(parsed.where(far), "-far")]
+    if rejects is not None:
+        skipped = msgs.select("partition", "offset", F.col("value").cast("string").alias("line"), reason.alias("reason")) \
+            .where(F.col("reason").isNotNull())
+        queries.append(_go(skipped, rejects, f"{checkpoint}-rejects", available_now, trigger))
+    return queries
 
 
 def ingest_behavior_feed_stream(spark: SparkSession, source: str, out: str, checkpoint: str,

@@ -168,6 +168,22 @@ def test_feed_ranking_skips_and_keeps_invalid_messages(spark, tmp_path):
     assert sorted(r.reason for r in read_batches(spark, rej).collect()) == ["bad item_id", "null line"]
 
 
+def test_one_message_in_milliseconds_closes_no_window_of_today(spark, tmp_path):
+    """Messages are made up for the test."""
+    from datetime import datetime
+    src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
+    at, far = datetime(2025, 6, 2), T * 1000
+    lines = [f"1,7,3,pv,{far}", f"1,7,3,pv,{T + 10}", f"2,7,3,pv,{T + 20}", f"0,0,0,pv,{END}", f"0,0,0,pv,{END * 1000}"]
+    land(spark, src, "behavior_feed", *[[("behavior-events", 0, i, at, line)] for i, line in enumerate(lines)])
+    for q in jobs.hot_items_from_feed(spark, src, out, ck):
+        drain(q)
+    ends = F.unix_seconds("window_end")
+    near = read_batches(spark, out).select(ends.alias("end"), "rank", "item_id", "cnt").collect()
+    assert sorted(map(tuple, near)) == [(T + 300 * i, 1, 7, 2) for i in range(1, 13)]
+    late = read_batches(spark, f"{out}-far").select(ends.alias("end"), "cnt").collect()
+    assert sorted(map(tuple, late)) == [(far - far % 300 + 300 * i, 1) for i in range(1, 13)]
+
+
 def test_order_timeout_stream_across_time_buckets(spark, tmp_path, make_folder):
     import random
     rng = random.Random(11)
