@@ -31,8 +31,8 @@ BATCH_CHARS = 4 << 20
 #: Bits of a set's parity sketch, kept in longs.
 PARITY = 512
 PARITIES = [f"parity{i}" for i in range(PARITY // 64)]
-#: Texts to verify are picked by a broadcast list of up to this many ids (8 bytes each), and by shuffle beyond it.
-BROADCAST_IDS = 2_000_000
+#: Texts in a block of candidate pairs, about; a task holds two blocks.
+BLOCK_TEXTS = 1000
 
 
 def shingle_sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
@@ -136,24 +136,29 @@ def _side(frame: DataFrame, side: str, *more: str | Column) -> DataFrame:
 
 
 def verify_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those (a, b) pairs of ids whose texts are similar enough, from the texts themselves."""
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b, left, right = (column.to_pylist() for column in batch.columns)
-            kept = []
-            for start in range(0, len(a), 256):
-                sets = zip(shingle_sets(left[start:start + 256], size), shingle_sets(right[start:start + 256], size), strict=True)
-                for i, (x, y) in enumerate(sets, start):
-                    shared = len(np.intersect1d(x, y, assume_unique=True))
-                    if len(x) and 100 * shared >= percent * (len(x) + len(y) - shared):
-                        kept.append(i)
-            yield pa.RecordBatch.from_arrays([pa.array([c[i] for i in kept], pa.int64()) for c in (a, b)], ["a", "b"])
+    """Those (a, b) pairs of ids whose texts are similar enough, from the texts themselves.
+
+    Ids fall into blocks of about BLOCK_TEXTS, and the pairs between two blocks
+    are checked together.  So a text with thousands of candidates travels once
+    per block, not once per candidate, and its shingles are hashed once there.
+    """
+    def check(pairs: pa.Table, texts: pa.Table) -> pa.Table:
+        sets: dict[int, np.ndarray] = {}
+        for ids, part in _text_batches(iter(texts.select(["id", "text"]).to_batches())):
+            sets.update(zip(ids, shingle_sets(part, size), strict=True))
+        kept = []
+        for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True):
+            x, y = sets[a], sets[b]
+            shared = len(np.intersect1d(x, y, assume_unique=True))
+            kept.append(len(x) > 0 and 100 * shared >= percent * (len(x) + len(y) - shared))
+        return pairs.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     pairs = written(pairs, "pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    docs = docs.join(F.broadcast(needed) if needed.count() <= BROADCAST_IDS else needed, "id", "left_semi")
-    with_left = pairs.join(docs.toDF("a", "left"), "a")
-    return with_left.join(docs.toDF("b", "right"), "b").select("a", "b", "left", "right").mapInArrow(check, "a long, b long")
+    blocks = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().count() // BLOCK_TEXTS + 1
+    pairs = pairs.select("a", "b", *[F.pmod(F.xxhash64(side), F.lit(blocks)).alias(f"block_{side}") for side in "ab"])
+    needed = pairs.select(F.col("block_a").alias("row"), F.col("block_b").alias("column"), F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = needed.join(docs, "id").groupBy("row", "column")
+    return pairs.groupBy("block_a", "block_b").cogroup(texts).applyInArrow(check, "a long, b long")
 
 
 def similar_texts(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
