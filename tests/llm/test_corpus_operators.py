@@ -124,6 +124,18 @@ def test_repeated_paragraphs_are_found_inside_other_texts(docs):
     assert all(row.removed or row.doc_id == row.component_id for row in found)
 
 
+def test_passages_over_50_words_are_found_wherever_they_stand(spark):
+    rows = []
+    for i in range(0, 120, 2):
+        passage = prose(51).split()
+        lines = "\n".join(" ".join(passage[k:k + 9]) for k in range(0, 51, 9))
+        rows += [(i, f"{prose(40 + i)} {' '.join(passage)} {prose(60)}"), (i + 1, f"{prose(35)} {lines} {prose(20)}")]
+    rows += [(200, "so it goes " * 60), (201, "and so it goes " + "so it goes " * 60)]
+    found = paragraph_dedup.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(row.doc_id, row.component_id) for row in found if row.removed} == {(i + 1, i) for i in [*range(0, 120, 2), 200]}
+    assert len(found) == len({(row.doc_id, row.first_word, row.n_words) for row in found})
+
+
 def test_secrets_are_found_only_where_trigrams_allow_and_masked(spark):
     # Made-up credentials for this test.
     texts = ['PassWord = "hunter22x" and token:ab', "AKIA" + "Z9" * 8 + " AKIA12", "id " + "0a1b" * 6, None, "", "é secret=" + "k" * 9]
