@@ -4,7 +4,9 @@ Lines are paragraphs; long ones are cut further where the words themselves say
 so, which puts the cuts of a copied passage in the same places wherever it
 stands.  Equal paragraphs are merged first.  The rest meet in bands of a
 MinHash signature, are verified by exact Jaccard similarity, and form
-components, of which the first paragraph in the corpus is kept.
+components, of which the first paragraph in the corpus is kept.  A band first
+ties its paragraphs to one of them.  Those that still lie in different
+components are then compared with each other.
 
 A passage copied into the middle of other text need not hold a whole
 paragraph.  So runs of RUN words count as paragraphs too, wherever lines end:
@@ -31,6 +33,9 @@ BANDS, ROWS = 4, 2
 #: Texts that share this many words in a row always share a run; runs follow each other without gaps.
 PASSAGE, RUN = 51, 26
 BATCH_TEXTS = 500
+#: Bits of a paragraph's parity sketch, kept in longs.
+PARITY = 256
+PARITIES = [f"parity{i}" for i in range(PARITY // 64)]
 
 
 def _paragraphs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -121,6 +126,32 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield pa.RecordBatch.from_arrays([pa.array(prints), sets], ["print", "shingles"])
 
 
+def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those (a, b) pairs of prints whose shingles are similar enough."""
+    shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    return (pairs.join(sets.select(F.col("print").alias("a"), F.col("shingles").alias("shingles_a")), "a")
+            .join(sets.select(F.col("print").alias("b"), F.col("shingles").alias("shingles_b")), "b")
+            .where(100 * shared >= percent * (F.size("shingles_a") + F.size("shingles_b") - shared)).select("a", "b"))
+
+
+def _crossing(met: DataFrame, sets: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) pairs of (print, band) rows that meet in a band, lie in different `parts` (print, part) and may be alike.
+
+    Each shingle that only one paragraph has flips one bit of its parity
+    sketch, so the bits that differ are never more than the shingles that do.
+    """
+    placed = met.join(parts, "print", "left").withColumn("part", F.coalesce("part", "print"))
+    open_bands = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("band")
+    sketches = [F.expr(f"aggregate(shingles, 0L, (bits, x) -> bits ^ if((x >> 6 & {len(PARITIES) - 1}) = {i}, 1L << int(x & 63), 0L))").alias(name)
+                for i, name in enumerate(PARITIES)]
+    rest = written(placed.join(open_bands, "band", "left_semi").join(sets.select("print", F.size("shingles").alias("n"), *sketches), "print"), "open")
+    a, b = (rest.select("band", *[F.col(name).alias(f"{name}_{side}") for name in ("print", "part", "n", *PARITIES)]) for side in "ab")
+    differ = " + ".join(f"bit_count({name}_a ^ {name}_b)" for name in PARITIES)
+    return a.join(b, "band").where(f"""print_a < print_b and part_a <> part_b
+        and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)
+        and {100 + percent} * ({differ}) <= {100 - percent} * (n_a + n_b)""").select(F.col("print_a").alias("a"), F.col("print_b").alias("b")).distinct()
+
+
 def repeated_paragraphs(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One row per paragraph that also stands, at least nearly, in another document of (doc_id, text) rows.
 
@@ -137,16 +168,17 @@ def repeated_paragraphs(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                                            F.min(F.when(F.col("band0").isNotNull(), F.col("doc_id"))).alias("doc"))
     met = unique.where("doc is not null").select("print", "doc", F.explode(F.array(*bands)).alias("band"))
     hubs = met.groupBy("band").agg(F.count("*").alias("n"), F.min("print").alias("hub")).where("n > 1").drop("n")
-    pairs = written(met.join(hubs, "band").where("print <> hub").select("print", "hub", "doc").distinct(), "pairs")
+    tied = written(met.join(hubs, "band").where("print <> hub"), "bands")
+    pairs = tied.select(F.col("print").alias("a"), F.col("hub").alias("b")).distinct()
 
-    needed = pairs.select("print").union(pairs.select("hub")).distinct()
+    needed = tied.select("print").union(tied.select("hub")).distinct()
     holders = unique.join(needed, "print", "left_semi").select(F.col("doc").alias("doc_id")).distinct()
     sets = written(docs.join(holders, "doc_id", "left_semi").mapInArrow(_shingle_rows, "print long, shingles array<long>")
-                   .join(needed, "print", "left_semi").dropDuplicates(["print"]), "shingles")
-    shared = F.size(F.array_intersect("shingles", "other"))
-    alike = 100 * shared >= percent * F.size(F.array_union("shingles", "other"))
-    links = (pairs.join(sets, "print").join(sets.toDF("hub", "other"), "hub").where(alike)
-             .select(F.col("print").alias("a"), F.col("hub").alias("b")))
+                   .join(needed, "print", "left_semi").dropDuplicates(["print"])
+                   .withColumn("shingles", F.array_distinct("shingles")), "shingles")
+    parts = connected_components(_alike(pairs, sets, percent)).toDF("print", "part")
+    crossing = _alike(_crossing(tied.select("print", "band"), sets, parts, percent), sets, percent)
+    links = parts.toDF("a", "b").unionByName(crossing)
 
     groups = connected_components(links).toDF("print", "group")
     lone = unique.where("copies > 1").select("print").join(groups, "print", "left_anti").withColumn("group", F.col("print"))

@@ -11,6 +11,7 @@ import pytest
 
 from eventide.llm import (components, decontamination, long_repeats, main_text, ngram_join, paragraph_dedup, piece_tokens,
                           quality, secret_scan, toxicity, url_filter)
+from eventide.llm.text import mix, word_hashes
 
 SCHEMA = "doc_id long, text string, lang string"
 RANDOM = random.Random(5)
@@ -136,6 +137,18 @@ def test_passages_over_50_words_are_found_wherever_they_stand(spark):
     assert len(found) == len({(row.doc_id, row.first_word, row.n_words) for row in found})
 
 
+def test_near_copies_are_linked_among_paragraphs_of_one_template(spark):
+    hashes = word_hashes([word.encode() for word in VOCABULARY])[0]
+    uncut = [word for word, cut in zip(VOCABULARY, mix(hashes) % paragraph_dedup.CUT_EVERY == 0, strict=True) if not cut]
+    template = RANDOM.choices(uncut, k=36)
+    rows = []
+    for i in range(0, 80, 2):
+        own = template + RANDOM.choices(uncut, k=8)
+        rows += [(i, " ".join([*own, uncut[0]])), (i + 1, " ".join([*own, uncut[1]]))]
+    found = paragraph_dedup.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id: row.component_id for row in found} == {i: i - i % 2 for i in range(80)}
+
+
 def test_secrets_are_found_only_where_trigrams_allow_and_masked(spark):
     # Made-up credentials for this test.
     texts = ['PassWord = "hunter22x" and token:ab', "AKIA" + "Z9" * 8 + " AKIA12", "id " + "0a1b" * 6, None, "", "é secret=" + "k" * 9]
