@@ -1,10 +1,10 @@
 """Extracts the main text of web pages by tag-path ratios.
 
 The text of a page is added up per path of tags from the root.  A path's score
-fuses its text length with its punctuation and takes off link text; smoothing
-shares the score among the paths of one container, so that headings and short
-paragraphs stand with the long ones around them.  Blocks on paths above a
-share of the best score are the article.
+fuses its text length with its punctuation and takes off link text.  The paths
+of one container share one score; containers above a share of the best score
+are the article.  Elements named like boilerplate are left out unless they hold
+too much of the text to be that.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 SKIPPED = frozenset("head nav header footer aside form button select menu dialog iframe object svg math template noscript".split())
 #: Elements whose content is not markup.
 RAW = ("script", "style", "textarea", "title", "xmp", "noembed")
-#: Words in a class, id or role that mark boilerplate.
+#: Words in a class, id or role that hint at boilerplate.
 SIDE_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                        "disqus footer header menu nav navbar navigation newsletter notice pagination popup promo related "
                        "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
@@ -33,8 +33,10 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: An opening tag ends an open element of these kinds, unless the second kind lies between.
 IMPLIED_END = {"p": (("p",), ()), "li": (("li",), ("ul", "ol")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
                "tr": (("tr",), ("table",)), "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table"))}
-#: What a path needs of the best path's score, and how much more text in an article or main element weighs.
+#: What a place needs of the best one's score, and how much more text in an article or main element weighs.
 THRESHOLD, ARTICLE_WEIGHT = 0.25, 20
+#: What text counts in an element named like boilerplate.
+SIDE_WEIGHT = 0.05
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(RAW) + r")\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -44,25 +46,27 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _PUNCTUATION = re.compile(r"[.,;:!?。，！？]")
 
 
-def _is_side(tag: str, attributes: str) -> bool:
-    if tag in SKIPPED:
-        return True
-    if not attributes or tag in ("html", "body"):
-        return False
+def _side_words(tag: str, attributes: str) -> set[str]:
+    if not attributes or tag in ("html", "body", "article", "main"):
+        return set()
     names = " ".join("".join(match) for match in _NAMES.findall(attributes)).lower()
-    return not SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
+    return set(SIDE_WORDS.intersection(re.split(r"[^a-z]+", names)))
 
 
-def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
-    """The (path, text, characters in links) of each block outside boilerplate, in page order."""
-    stack: list[tuple[str, bool]] = []
+def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int, list[set[str]]]]:
+    """The (path, text, characters in links, side words of each element around) of each block, in page order.
+
+    Side words are final at the end of the page only: an element that turns
+    out to hold the article loses them.
+    """
+    stack: list[tuple[str, bool, set[str]]] = []
     parts: list[str] = []
     linked = at = 0
 
     def flush():
         nonlocal parts, linked
         text = " ".join("".join(parts).split())
-        block = (tuple(tag for tag, _ in stack if tag in BLOCKS), text, linked)
+        block = (tuple(tag for tag, _, _ in stack if tag in BLOCKS), text, linked, [words for _, _, words in stack if words])
         parts, linked = [], 0
         return [block] if text else []
 
@@ -70,7 +74,7 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         if at < match.start() and not (stack and stack[-1][1]):
             text = html.unescape(page[at:match.start()])
             parts.append(text)
-            linked += len(text) if any(tag == "a" for tag, _ in stack) else 0
+            linked += len(text) if any(tag == "a" for tag, _, _ in stack) else 0
         at = match.end()
         tag = (match["tag"] or "").lower()
         if tag in BLOCKS:
@@ -92,7 +96,11 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
             if stack[i][0] in limits or stack[i][0] in CONTAINERS:
                 break
         if not match["attributes"].endswith("/") or tag in BLOCKS:
-            stack.append((tag, bool(stack and stack[-1][1]) or _is_side(tag, match["attributes"])))
+            skipped = bool(stack and stack[-1][1]) or tag in SKIPPED
+            if tag in ("article", "main") and not skipped and not any(outer in ("article", "main") for outer, _, _ in stack):
+                for _, _, words in stack:
+                    words.clear()
+            stack.append((tag, skipped, _side_words(tag, match["attributes"])))
     if at < len(page) and not (stack and stack[-1][1]):
         parts.append(html.unescape(page[at:]))
     yield from flush()
@@ -108,16 +116,23 @@ def _container(path: tuple[str, ...]) -> tuple[str, ...]:
 
 def main_text(page: str | None) -> str:
     """The article of a page, a line for each block; empty for null, empty and text-free pages."""
-    blocks = list(text_blocks(page or ""))
-    paths: dict[tuple[str, ...], float] = defaultdict(float)
-    for path, text, linked in blocks:
-        paths[path] += max(0, len(text) - 2 * linked) + 10 * len(_PUNCTUATION.findall(text))
-    smooth: dict[tuple[str, ...], float] = defaultdict(float)
-    for path, score in paths.items():
+    blocks = [(path, text, linked, tuple(frozenset(words) for words in marks if words)) for path, text, linked, marks in list(text_blocks(page or ""))]
+    parts: dict[tuple, float] = defaultdict(float)
+    places: dict[tuple[str, ...], float] = defaultdict(float)
+    for path, text, linked, marks in blocks:
+        place = _container(path)
+        score = (max(0, len(text) - 2 * linked) + 10 * len(_PUNCTUATION.findall(text))) * SIDE_WEIGHT ** len(marks)
+        parts[place, marks] += score
+        places[place] += score * (ARTICLE_WEIGHT if place and place[-1] in ("article", "main") else 1)
+    best = max(places.values(), default=0)
+
+    def belongs(path: tuple[str, ...], marks: tuple[frozenset[str], ...]) -> bool:
         place = _container(path)
-        smooth[place] += score * (ARTICLE_WEIGHT if place and place[-1] in ("article", "main") else 1)
-    least = THRESHOLD * max(smooth.values(), default=0)
-    return "\n".join(text for path, text, _ in blocks if smooth[_container(path)] >= least)
+        if places[place] < THRESHOLD * best:
+            return False
+        return not marks or parts[place, marks] >= THRESHOLD * max(score for (at, _), score in parts.items() if at == place)
+
+    return "\n".join(text for path, text, _, marks in blocks if belongs(path, marks))
 
 
 def with_main_text(pages: DataFrame, source: str = "html") -> DataFrame:

@@ -180,6 +180,15 @@ def test_main_text_keeps_the_article_only():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<p></p>") == ""
 
 
+def test_main_text_survives_side_words_on_or_around_the_article():
+    story = "<h1>Title</h1><p>" + "A long story, told in full. " * 20 + "</p>"
+    whole = "Title\n" + ("A long story, told in full. " * 20).strip()
+    for page in (f"<main class='has-sidebar'>{story}</main>", f"<article class='post tag-social'>{story}</article>",
+                 f"<div class='has-sidebar'><main>{story}</main><div class='sidebar'>Top ten, today.</div></div>",
+                 f"<div class='elementor-widget'>{story}</div><div class='share'>Share this.</div>"):
+        assert main_text.main_text(f"<body>{page}</body>") == whole
+
+
 def test_pieces_equal_the_models_own_and_decode_exactly(spark, docs, corpus):
     model = (Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model").read_bytes()
     from sentencepiece import SentencePieceProcessor
