@@ -2,9 +2,10 @@
 
 The text of a page is added up per path of tags from the root.  A path's score
 fuses its text length with its punctuation and takes off link text.  The paths
-of one container share one score; containers above a share of the best score
-are the article.  Elements named like boilerplate are left out unless they hold
-too much of the text to be that.
+below an article or main element share one score, and so do all others; the
+best of these places is the article, with every block in it.  Left out are
+lists of links, and elements named like boilerplate unless they hold too much
+of the text to be that.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ SIDE_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumb
 BLOCKS = frozenset("address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 "
                    "h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()) | SKIPPED
 CONTAINERS = frozenset("article main section div body td blockquote".split())
+DIVISIONS = frozenset("article main section div body".split())
 #: Elements without content or end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: An opening tag ends an open element of these kinds, unless the second kind lies between.
@@ -106,12 +108,14 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int, list[set
     yield from flush()
 
 
+def _article(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path down to the outermost article or main element; empty outside of them."""
+    return next((path[:depth] for depth, tag in enumerate(path, 1) if tag in ("article", "main")), ())
+
+
 def _container(path: tuple[str, ...]) -> tuple[str, ...]:
-    """The path down to the outermost article or main element, or else to the innermost container."""
-    for depth, tag in enumerate(path, 1):
-        if tag in ("article", "main"):
-            return path[:depth]
-    return path[:max((depth for depth, tag in enumerate(path, 1) if tag in CONTAINERS), default=0)]
+    """The path down to the innermost division; quotations and table cells belong to the one around them."""
+    return path[:max((depth for depth, tag in enumerate(path, 1) if tag in DIVISIONS), default=0)]
 
 
 def main_text(page: str | None) -> str:
@@ -119,16 +123,18 @@ def main_text(page: str | None) -> str:
     blocks = [(path, text, linked, tuple(frozenset(words) for words in marks if words)) for path, text, linked, marks in list(text_blocks(page or ""))]
     parts: dict[tuple, float] = defaultdict(float)
     places: dict[tuple[str, ...], float] = defaultdict(float)
+    links: dict[tuple[str, ...], int] = defaultdict(int)
     for path, text, linked, marks in blocks:
-        place = _container(path)
+        place = _article(path)
         score = (max(0, len(text) - 2 * linked) + 10 * len(_PUNCTUATION.findall(text))) * SIDE_WEIGHT ** len(marks)
         parts[place, marks] += score
-        places[place] += score * (ARTICLE_WEIGHT if place and place[-1] in ("article", "main") else 1)
+        places[place] += score * (ARTICLE_WEIGHT if place else 1)
+        links[_container(path)] += 2 * linked - len(text)
     best = max(places.values(), default=0)
 
     def belongs(path: tuple[str, ...], marks: tuple[frozenset[str], ...]) -> bool:
-        place = _container(path)
-        if places[place] < THRESHOLD * best:
+        place = _article(path)
+        if places[place] < THRESHOLD * best or (best and not place and links[_container(path)] > 0):
             return False
         return not marks or parts[place, marks] >= THRESHOLD * max(score for (at, _), score in parts.items() if at == place)
 

@@ -189,6 +189,13 @@ def test_main_text_survives_side_words_on_or_around_the_article():
         assert main_text.main_text(f"<body>{page}</body>") == whole
 
 
+def test_main_text_keeps_all_of_an_article_without_article_element():
+    long = ("A long story, told in full. " * 40).strip()
+    page = (f"<body><div><a href='/'>Home</a> <a href='/a'>About</a></div><h1>Title</h1><p>Intro.</p><section><p>{long}</p>"
+            "<blockquote>Well said.</blockquote><table><tr><td>1<td>2</table><div>An aside.</div></section></body>")
+    assert main_text.main_text(page) == f"Title\nIntro.\n{long}\nWell said.\n1\n2\nAn aside."
+
+
 def test_pieces_equal_the_models_own_and_decode_exactly(spark, docs, corpus):
     model = (Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model").read_bytes()
     from sentencepiece import SentencePieceProcessor
