@@ -71,9 +71,11 @@ def piece_model(path: str | None = None) -> bytes:
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document as piece ids, ready for training."""
-    docs = table(spark, folder, "documents").select("doc_id", "text")
-    return piece_tokens.encode_texts(docs, piece_model()).select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids")
+    """Every document as piece ids, ready for training, and whether they spell its text exactly."""
+    docs, model = table(spark, folder, "documents").select("doc_id", "text"), piece_model()
+    decoded = piece_tokens.decode_ids(piece_tokens.encode_texts(docs, model), model, text="decoded")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
+                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

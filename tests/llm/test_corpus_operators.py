@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from eventide.llm import (components, decontamination, long_repeats, main_text, ngram_join, paragraph_dedup, piece_tokens,
+from eventide.llm import (components, decontamination, jobs, long_repeats, main_text, ngram_join, paragraph_dedup, piece_tokens,
                           quality, secret_scan, toxicity, url_filter)
 from eventide.llm.text import mix, word_hashes
 
@@ -210,6 +210,12 @@ def test_pieces_equal_the_models_own_and_decode_exactly(spark, docs, corpus):
     assert {r.doc_id: r.text for r in back.collect()} == {i: text or "" for i, text in corpus}
 
 
+def test_document_pieces_tell_whether_they_spell_the_text(spark, tmp_path):
+    texts = {1: "Two  words\n", 2: None, 3: "", 4: "漢字 é", 5: "a▁b"}  # the model reads its space mark as a space
+    spark.createDataFrame(texts.items(), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    assert {r.doc_id: r.exact for r in jobs.document_pieces(spark, str(tmp_path)).collect()} == {1: True, 2: True, 3: True, 4: True, 5: False}
+
+
 def test_components_join_long_chains(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (7, 7)]
     got = {r.node: r.component for r in components.connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
