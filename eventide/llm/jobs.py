@@ -7,7 +7,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventide.llm import decontamination, long_repeats, main_text, ngram_join, paragraph_dedup, piece_tokens, quality, secret_scan, toxicity, url_filter
+from eventide.llm import (conversation_trie, decontamination, long_repeats, main_text, ngram_join, paragraph_dedup, phrases, piece_tokens,
+                          quality, secret_scan, toxicity, url_filter, vector_search)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -94,3 +95,24 @@ def long_repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["begin"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most fixed phrases of each language."""
+    return phrases.corpus_phrases(table(spark, folder, "documents"))
+
+
+def conversation_beginnings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many conversations share each beginning, and the words that storing it once would save.
+
+    Conversations come in families of twenty that begin alike: each takes its
+    first 0 to 3 turns, chosen by a hash of its id, from the family's first.
+    """
+    conv = F.col("conv_id")
+    turns = conversation_trie.numbered_turns(table(spark, folder, "conversations"))
+    return conversation_trie.prefix_tree(*conversation_trie.with_shared_heads(turns, conv - conv % 20, F.crc32(conv.cast("string")) % 4))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest rows of every fiftieth embedding."""
+    return vector_search.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
