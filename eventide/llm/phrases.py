@@ -24,12 +24,12 @@ from eventide.llm.phrase_trie import PhraseTrie
 from eventide.llm.text import BYTE_VALUES, MIX_A, MIX_B, mix
 
 LONGEST = 4
-#: Phrases in one trie; each trie reads the corpus once.
-TRIE_PHRASES = 1 << 20
+#: Phrases in one trie (about 30 MB); each trie reads the corpus once.
+TRIE_PHRASES = 1 << 19
 #: Bits of a filter (16 MB).
 FILTER_BITS = 27
 #: Bytes of text that are taken apart at once.
-CHUNK = 1 << 21
+CHUNK = 1 << 20
 _LOWER = bytes(byte + 32 if 65 <= byte <= 90 else byte for byte in range(256))
 _BREAK = re.compile(rb"[.,;:!?\n-\r]")
 _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -186,11 +186,10 @@ def _occurrences(texts: DataFrame, candidates: DataFrame, trie_phrases: int) ->
             words, base, check, ends, ids = (np.frombuffer(part, kind) for part, kind in zip(
                 parts.value, (np.uint64, np.int32, np.int32, np.int64, np.int64), strict=True))
             trie, counts = PhraseTrie(words, base, check, ends), np.zeros(len(base), np.int64)
-            waiting, size = [], 0
+            waiting = []
             for part in stretches:
                 waiting += trie.visits(part.hashes, part.pieces, LONGEST)[1:]
-                size = sum(map(len, waiting))
-                if size > len(base):
+                if sum(map(len, waiting)) > len(base):
                     counts += np.bincount(np.concatenate(waiting), minlength=len(base))
                     waiting = []
             if waiting:
