@@ -26,6 +26,8 @@ from eventide.llm.text import BYTE_VALUES, MIX_A, MIX_B, mix
 LONGEST = 4
 #: Phrases in one trie (about 30 MB); each trie reads the corpus once.
 TRIE_PHRASES = 1 << 19
+#: Phrases whose counts travel together when the tasks' counts are added up.
+SHARD = 4096
 #: Bits of a filter (16 MB).
 FILTER_BITS = 27
 #: Bytes of text that are taken apart at once.
@@ -183,8 +185,8 @@ def _occurrences(texts: DataFrame, candidates: DataFrame, trie_phrases: int) ->
 
     def counter(parts) -> Callable[[Iterator[Words]], Iterator[pa.RecordBatch]]:
         def work(stretches: Iterator[Words]) -> Iterator[pa.RecordBatch]:
-            words, base, check, ends, ids = (np.frombuffer(part, kind) for part, kind in zip(
-                parts.value, (np.uint64, np.int32, np.int32, np.int64, np.int64), strict=True))
+            words, base, check, ends = (np.frombuffer(part, kind) for part, kind in zip(
+                parts.value[:-1], (np.uint64, np.int32, np.int32, np.int64), strict=True))
             trie, counts = PhraseTrie(words, base, check, ends), np.zeros(len(base), np.int64)
             waiting = []
             for part in stretches:
@@ -194,8 +196,20 @@ def _occurrences(texts: DataFrame, candidates: DataFrame, trie_phrases: int) ->
                     waiting = []
             if waiting:
                 counts += np.bincount(np.concatenate(waiting), minlength=len(base))
-            found = counts[ends]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[found > 0]), pa.array(found[found > 0])], names=["id", "n"])
+            shards = np.pad(counts[ends], (0, -len(ends) % SHARD)).reshape(-1, SHARD)
+            used = np.flatnonzero(shards.any(1))
+            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array([shards[at].tobytes() for at in used], pa.binary())], names=["shard", "counts"])
+        return work
+
+    def adder(parts) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ids, sums = np.frombuffer(parts.value[-1], np.int64), {}
+            for batch in batches:
+                for shard, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                    sums[shard] = sums.get(shard, 0) + np.frombuffer(counts, np.int64)
+            for shard, counts in sums.items():
+                own = ids[shard * SHARD:(shard + 1) * SHARD]
+                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(counts[:len(own)])], names=["id", "a"])
         return work
 
     n_tries = math.ceil(candidates.count() / trie_phrases)
@@ -204,7 +218,8 @@ def _occurrences(texts: DataFrame, candidates: DataFrame, trie_phrases: int) ->
     found = []
     for row in tries.toLocalIterator() if n_tries else ():
         parts = texts.sparkSession.sparkContext.broadcast([bytes(part) for part in row[1:]])
-        found.append(written(_per_task(texts, counter(parts), "id long, n long").groupBy("id").agg(F.sum("n").alias("a")), "counts"))
+        shards = _per_task(texts, counter(parts), "shard int, counts binary").repartition("shard")
+        found.append(written(shards.mapInArrow(adder(parts), "id long, a long"), "counts"))
         parts.unpersist()
     return reduce(DataFrame.unionByName, found) if found else candidates.select("id", F.lit(0).cast("long").alias("a"))
 
