@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.hashing import bitmap_offset
-from eventide.functions.time import local_day, whole_seconds
-from eventide.operators import ingest
+from eventide.functions.time import whole_seconds
+from eventide.operators import fraud, ingest
 from eventide.operators.filters import exclude_behavior, only_payments
-from eventide.operators.partitioning import rank_in_group, time_split
+from eventide.operators.partitioning import time_split
 from eventide.sources.sinks import path_exists, read_upserted, upsert_counts
 from eventide.sources.tables import read_table_stream
-from eventide.streaming import state, windows
+from eventide.streaming import click_cap, state, windows
 from eventide.streaming.sinks import batch_table_writer, multi_table_writer, start
 
 
@@ -187,52 +187,29 @@ def ad_clicks_by_province_stream(spark: SparkSession, source: str, out: str, che
     return _go(counts, out, checkpoint, available_now, trigger)
 
 
-def blacklist_warnings_stream(spark: SparkSession, source: str, out: str, checkpoint: str, limit: int = 100,
-                              day_offset="8 hours", slice_len: int = 600, available_now: bool = True,
-                              trigger: str | None = None) -> StreamingQuery:
-    """One warning per (user, ad, local day) beyond ``limit`` clicks, with distributed counting.
-
-    Each micro-batch counts its clicks per group (a skew-safe aggregation)
-    into ``out/_counts/day=<d>/batch_id=<n>``.  A group's earlier total is
-    the sum of its counts from earlier batches of the same day; groups that
-    cross the limit in this batch get their warning from the click numbered
-    ``limit + 1 - earlier`` in (ts, seq) order within the batch, numbered
-    slice by slice.  Earlier days are never read again, which is how a day's
-    counts expire after its local midnight.  Both tables are written per
-    batch id, so a replayed batch reads the same earlier counts and rewrites
-    the same rows.
+def _judged_clicks(spark: SparkSession, source: str, limit: int, day_offset) -> DataFrame:
+    """One judgement per click (seq); a click no earlier than all before it is on time."""
+    clicks = read_table_stream(click_cap.counting_session(spark), source, "ad_clicks")
+    clicks = windows.with_event_time(clicks, "ts", inclusive=True).dropDuplicates(["seq", "event_time"])
+    return click_cap.judged_clicks(clicks, limit, day_offset)
+
+
+def cap_ad_clicks_stream(spark: SparkSession, source: str, out: str, checkpoint: str, limit: int = fraud.DAILY_LIMIT,
+                         day_offset=fraud.DAY_OFFSET, available_now: bool = True, trigger: str | None = None) -> StreamingQuery:
+    """Passes at most ``limit`` clicks per user, ad and local day, and warns once when a group has more.
+
+    Writes ``out/clicks`` and ``out/warnings``, both decided by the same
+    counters, which are gone after the day's local midnight.
     """
-    off = whole_seconds(day_offset)
-    clicks = _clicks(spark, source).dropDuplicates(["seq", "event_time"])
-    counts_path, warn_path = f"{out}/_counts", out
-    write_warnings = batch_table_writer(warn_path)
-    keys = ["user_id", "ad_id", "day"]
+    sink = multi_table_writer({"clicks": click_cap.passing, "warnings": lambda df: click_cap.warnings(df, limit, day_offset)}, out)
+    return start(_judged_clicks(spark, source, limit, day_offset).writeStream.foreachBatch(sink), checkpoint, available_now, trigger)
 
-    def process(df: DataFrame, batch_id: int) -> None:
-        spark_ = df.sparkSession
-        dated = df.select("seq", "user_id", "ad_id", "ts", local_day("ts", off).alias("day")).persist()
-        batch_counts = dated.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        days = [r.day for r in batch_counts.select("day").distinct().collect()]
-        earlier = None
-        if days and path_exists(spark_, counts_path):
-            stored = spark_.read.parquet(counts_path)
-            earlier = stored.where(F.col("day").isin(days) & (F.col("batch_id") < batch_id)) \
-                .groupBy(*keys).agg(F.sum("n").alias("before"))
-        totals = batch_counts if earlier is None else batch_counts.join(earlier, keys, "left")
-        before = F.coalesce(F.col("before"), F.lit(0)) if earlier is not None else F.lit(0)
-        crossing = totals.select(*keys, before.alias("before"), "n") \
-            .where((F.col("before") <= limit) & (F.col("before") + F.col("n") > limit))
-        numbered = rank_in_group(dated.join(crossing.select(*keys, "before"), keys), keys, "ts", "seq", slice_len, "rn")
-        warned = numbered.where(F.col("rn") == F.lit(limit + 1) - F.col("before")).select(
-            "user_id", "ad_id", "day", "seq", F.timestamp_seconds("ts").alias("ts"),
-            F.lit(limit).cast("int").alias("clicks"))
-        write_warnings(warned, batch_id)
-        batch_counts.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("day", "batch_id").parquet(counts_path)
-        dated.unpersist()
-
-    return start(clicks.writeStream.foreachBatch(process), checkpoint, available_now, trigger)
+
+def blacklist_warnings_stream(spark: SparkSession, source: str, out: str, checkpoint: str, limit: int = fraud.DAILY_LIMIT,
+                              day_offset=fraud.DAY_OFFSET, available_now: bool = True, trigger: str | None = None) -> StreamingQuery:
+    """One warning per (user, ad, local day) beyond ``limit`` clicks."""
+    return _go(_judged_clicks(spark, source, limit, day_offset), out, checkpoint, available_now, trigger,
+               lambda df: click_cap.warnings(df, limit, day_offset))
 
 
 # ---- logins --------------------------------------------------------------------------

@@ -8,7 +8,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from eventide.plans import logins, orders
+from eventide.plans import ads, logins, orders
 from eventide.sources.tables import schema_of
 from eventide.streaming import jobs
 from eventide.streaming.sinks import read_batches
@@ -224,3 +224,22 @@ def test_rows_exactly_at_the_allowed_delay_count(spark, tmp_path):
     land(spark, src, "order_events", *[[(i, i, "create", "", T)] for i in range(4)], [(9, -1, "modify", "", END)])
     drain(jobs.order_pay_timeout_stream(spark, src, out, ck))
     assert sorted(r.create_seq for r in read_batches(spark, out).collect()) == [0, 1, 2, 3]
+
+
+def test_click_cap_stream_passes_warns_and_forgets(spark, tmp_path, make_folder):
+    """Clicks at the greatest time are on time, a restart repeats nothing, and counters go after local midnight."""
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    midnight = T - T % 86400 + 16 * 3600
+    clicks = [(i, 1, 7, "p", None, T + 5) for i in range(60)] + [(60 + i, 2, 7, None, "c", T + 5 + i) for i in range(100)]
+    clicks += [(200 + i, 1, 7, "p", None, T + 200) for i in range(41)] + [(300 + i, 1, 7, "p", None, midnight + i) for i in range(3)]
+    land(spark, src, "ad_clicks", clicks[:160] + clicks[:3], clicks[160:201])
+    drain(jobs.cap_ad_clicks_stream(spark, src, out, ck))
+    land(spark, src, "ad_clicks", clicks[201:], [(400, 0, 0, None, None, END - 86400)], [(401, 0, 0, None, None, END)])
+    drain(jobs.cap_ad_clicks_stream(spark, src, out, ck))
+    got = sorted(r.seq for r in read_batches(spark, f"{out}/clicks").collect() if r.user_id)
+    batch = make_folder(ad_clicks=clicks)
+    assert got == sorted(r.seq for r in ads.cap_ad_clicks(spark, batch).collect())
+    warned = read_batches(spark, f"{out}/warnings")
+    assert [tuple(r) for r in warned.collect()] == [tuple(r) for r in ads.blacklist_warnings(spark, batch).collect()]
+    counters = spark.read.format("statestore").option("stateVarName", "count").load(ck)
+    assert {r.key.user_id for r in counters.select("key").collect()} <= {0}
