@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import checkpoint_root
-
 from eventide.operators.ingest import Ingested
+from eventide.sources.versions import finish_version, finished_versions, next_version
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
@@ -26,11 +25,10 @@ def write_ingested(result: Ingested, valid_path: str, quarantine_path: str, mode
 def route_by_status(df: DataFrame, path: str, status_col: str = "status", mode: str = "overwrite") -> None:
     """Writes each status to its own output folder (``status=<value>``), in one pass.
 
-    Dynamic partition overwrite replaces only the statuses present, so a rerun
-    over the same input leaves the same files.
+    Only the statuses present are replaced, so a rerun over the same input
+    leaves the same files.
     """
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    write_table(df, path, mode, [status_col])
+    df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(status_col).parquet(path)
 
 
 def write_console(df: DataFrame, label: str | None = None, n: int = 20) -> None:
@@ -40,39 +38,41 @@ def write_console(df: DataFrame, label: str | None = None, n: int = 20) -> None:
     df.show(n, truncate=False)
 
 
-def upsert_counts(batch: DataFrame, path: str, keys: list[str], value_cols: list[str],
-                  partition=None) -> None:
+def upsert_counts(batch: DataFrame, path: str, keys: list[str], value_cols: list[str], compact_every: int = 20) -> None:
     """Keeps the latest value per key readable outside the job.
 
-    The table is partitioned by ``partition`` (a column expression, by default
-    the first key) and written with dynamic partition overwrite: each call
-    rewrites exactly the partitions it touches with their stored rows merged
-    with the new ones (new values win), so applying the same batch twice
-    changes nothing.  The merge is checkpointed to the shared checkpoint
-    folder before the partitions it reads are replaced.
+    Each call appends its rows as one version of changes, without reading what
+    is stored; a reader takes the newest value of each key.  Every
+    ``compact_every`` calls the changes are merged into one whole version, so a
+    reader never has more than that many to merge.  Nothing is overwritten: a
+    job that dies while writing leaves a version that doesn't count, and
+    applying the same batch twice changes nothing.
     """
     spark = batch.sparkSession
-    checkpoint_root(spark)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    part = F.col(keys[0]) if partition is None else partition
-    fresh = batch.select(*keys, *value_cols).withColumn("_part", part).withColumn("_fresh", F.lit(1))
-    if path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*keys, *value_cols, "_part")
-        touched = fresh.select("_part").distinct()
-        old = stored.join(touched, "_part", "left_semi").withColumn("_fresh", F.lit(0))
-        fresh = old.unionByName(fresh)
-    w = Window.partitionBy(*keys).orderBy(F.desc("_fresh"))
-    latest = fresh.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "_fresh")
-    latest.checkpoint(eager=True).write.mode("overwrite").partitionBy("_part").parquet(path)
-
-
-def read_upserted(spark, path: str) -> DataFrame:
-    """An upserted table without its partition column."""
-    return spark.read.parquet(path).drop("_part")
-
-
-def path_exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    changes = next_version(spark, path, "changes")
+    batch.select(*keys, *value_cols).write.parquet(f"{path}/version={changes}")
+    finish_version(spark, path, changes)
+    if len(_current_versions(spark, path)) > compact_every:
+        whole = next_version(spark, path, "whole")
+        _latest(spark, path, keys).write.parquet(f"{path}/version={whole}")
+        finish_version(spark, path, whole)
+
+
+def read_upserted(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """An upserted table: one row per key with its newest values."""
+    return _latest(spark, path, keys)
+
+
+def _current_versions(spark: SparkSession, path: str) -> list[str]:
+    """The newest whole version and all changes since."""
+    versions = finished_versions(spark, path)
+    whole = [at for at, version in enumerate(versions) if "-whole-" in version]
+    return versions[whole[-1] if whole else 0:]
+
+
+def _latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    folders = [f"{path}/version={version}" for version in _current_versions(spark, path)]
+    rows = spark.read.option("basePath", path).parquet(*folders)
+    values = [name for name in rows.columns if name not in (*keys, "version")]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "version").alias("_newest"))
+    return newest.select(*keys, "_newest.*")

@@ -19,10 +19,12 @@ from eventide.functions.time import whole_seconds
 from eventide.operators import fraud, ingest
 from eventide.operators.filters import exclude_behavior, only_payments
 from eventide.operators.partitioning import time_split
-from eventide.sources.sinks import path_exists, read_upserted, upsert_counts
+from eventide.sources import lines
+from eventide.sources.sinks import read_upserted, upsert_counts
 from eventide.sources.tables import read_table_stream
+from eventide.sources.versions import path_exists
 from eventide.streaming import click_cap, state, windows
-from eventide.streaming.sinks import batch_table_writer, multi_table_writer, start
+from eventide.streaming.sinks import batch_table_writer, multi_table_writer, read_batches_before, start
 
 
 #: Event times from here on (the year 5138) are milliseconds that were read as seconds.
@@ -89,15 +91,14 @@ def hot_items_from_feed(spark: SparkSession, source: str, out: str, checkpoint:
 
 
 def ingest_behavior_feed_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                                offsets_per_file: int = 1 << 20, available_now: bool = True,
-                                trigger: str | None = None, stream: DataFrame | None = None) -> StreamingQuery:
+                                available_now: bool = True, trigger: str | None = None,
+                                stream: DataFrame | None = None) -> StreamingQuery:
     """Parses the behaviour topic as it arrives: typed rows to ``out/rows``, refused ones to ``out/quarantine``.
 
     Both tables are keyed by (partition, offset) and each micro-batch is
-    upserted into them (partitioned by topic partition and offset range), so
-    a message delivered again, in the same batch or any later one, is written
-    once, nothing is dropped for arriving late, and a replayed batch rewrites
-    the same rows.  The checkpoint records the offsets read, so a restart
+    upserted into them, so a message delivered again, in the same batch or any
+    later one, counts once, nothing is dropped for arriving late, and a
+    replayed batch changes nothing.  The checkpoint records the offsets read, so a restart
     resumes after the last committed micro-batch.
     """
     msgs = stream if stream is not None else read_table_stream(spark, source, "behavior_feed")
@@ -106,12 +107,11 @@ def ingest_behavior_feed_stream(spark: SparkSession, source: str, out: str, chec
                           valid.alias("_valid"), reason.alias("reason"), *values)
     fields = [name for name, _ in ingest.BEHAVIOR_FIELDS]
     keys = ["partition", "offset"]
-    bucket = F.concat_ws("-", F.col("partition"), F.floor(F.col("offset") / F.lit(offsets_per_file)))
 
     def write(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        upsert_counts(df.where("_valid"), f"{out}/rows", keys, fields, bucket)
-        upsert_counts(df.where(~F.col("_valid")), f"{out}/quarantine", keys, ["line", "reason"], bucket)
+        upsert_counts(df.where("_valid"), f"{out}/rows", keys, fields)
+        upsert_counts(df.where(~F.col("_valid")), f"{out}/quarantine", keys, ["line", "reason"])
         df.unpersist()
 
     return start(checked.writeStream.foreachBatch(write), checkpoint, available_now, trigger)
@@ -148,7 +148,7 @@ def uv_bitmap_stream_upsert(spark: SparkSession, source: str, out: str, checkpoi
         changed = df.select(F.col("_w.end").alias("window_end"), "bucket", F.bitmap_count("_bm").alias("bits"))
         upsert_counts(changed, f"{out}/buckets", ["window_end", "bucket"], ["bits"])
         hours = changed.select("window_end").distinct()
-        totals = read_upserted(df.sparkSession, f"{out}/buckets").join(hours, "window_end", "left_semi") \
+        totals = read_upserted(df.sparkSession, f"{out}/buckets", ["window_end", "bucket"]).join(hours, "window_end", "left_semi") \
             .groupBy("window_end").agg(F.sum("bits").alias("uv"))
         upsert_counts(totals, f"{out}/hourly", ["window_end"], ["uv"])
 
@@ -300,14 +300,26 @@ def order_pay_timeout_stream(spark: SparkSession, source: str, out: str, checkpo
 def order_status_stream(spark: SparkSession, source: str, out: str, checkpoint: str, timeout="15 minutes",
                         grace="1 day", delay="0 seconds", available_now: bool = True,
                         trigger: str | None = None) -> StreamingQuery:
-    """One status per order; outcomes resting on a missing event wait ``grace`` first."""
+    """One status per order; outcomes resting on a missing event wait ``grace`` first.
+
+    A decided order soon leaves the stream's state.  Should it have another
+    event later, it would be decided again, so each micro-batch's results are
+    checked against the orders that earlier ones wrote, and only new orders are
+    added: ``out`` is the lasting record of what has been decided.
+    """
     m = state.run_machines(_orders(spark, source, delay), ["order_id"], ["ts", "seq", "event_type", "tx_id"],
                            state.OrderStatusMachine, {"timeout": whole_seconds(timeout), "grace": whole_seconds(grace)},
                            "order_id long, status string, create_t long, pay_t long, tx_id string",
                            ["status", "create_t", "pay_t", "tx_id"])
     result = m.select("order_id", "status", F.timestamp_seconds("create_t").alias("create_ts"),
                       F.timestamp_seconds("pay_t").alias("pay_ts"), "tx_id")
-    return _go(result, out, checkpoint, available_now, trigger, partition_by=["status"])
+    write = batch_table_writer(out, partition_by=["status"])
+
+    def add_new(df: DataFrame, batch_id: int) -> None:
+        decided = read_batches_before(df.sparkSession, out, batch_id, "order_id long")
+        write(df.join(decided, "order_id", "left_anti"), batch_id)
+
+    return start(result.writeStream.foreachBatch(add_new), checkpoint, available_now, trigger)
 
 
 def _pays_and_receipts(spark: SparkSession, pay_source: str, receipt_source: str, delay: str):
@@ -353,9 +365,9 @@ def tx_reconcile_stream(spark: SparkSession, pay_source: str, receipt_source: st
 def ingest_access_log_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                              available_now: bool = True, trigger: str | None = None) -> StreamingQuery:
     """Parses log lines as they land: typed requests to ``out/requests``, refused lines to ``out/quarantine``."""
-    lines = read_table_stream(spark, source, "access_log")
+    log = read_table_stream(spark, source, "access_log")
     valid, reason, values = ingest.access_log_checks(F.col("line"))
-    checked = lines.select("seq", "line", valid.alias("_valid"), reason.alias("reason"), *values)
+    checked = log.select("seq", "line", valid.alias("_valid"), reason.alias("reason"), *values)
     sink = multi_table_writer({
         "requests": lambda df: df.where("_valid").select("seq", "ip", "user_id", "ts", "method", "url"),
         "quarantine": lambda df: df.where(~F.col("_valid")).select("seq", "line", "reason"),
@@ -363,6 +375,23 @@ def ingest_access_log_stream(spark: SparkSession, source: str, out: str, checkpo
     return start(checked.writeStream.foreachBatch(sink), checkpoint, available_now, trigger)
 
 
+def landed_lines_stream(spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True,
+                        trigger: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Writes every line of the text files that land below ``source`` with its file and line number.
+
+    A file is read whole in the micro-batch after it lands.  The checkpoint
+    records the files read, and a replayed batch rewrites its own lines.
+    """
+    write = batch_table_writer(out)
+
+    def number(df: DataFrame, batch_id: int) -> None:
+        numbered, rows = lines.number_batch(df, source)
+        write(numbered, batch_id)
+        rows.unpersist()
+
+    return start(lines.stream_lines(spark, source, max_files_per_trigger).writeStream.foreachBatch(number), checkpoint, available_now, trigger)
+
+
 def landing_ingest_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                           available_now: bool = True, trigger: str | None = None) -> StreamingQuery:
     """Ingests newly landed CSV files of all four feeds.

@@ -1,9 +1,7 @@
 """Rankings that change while counts arrive: hot pages with late updates, ranking changelogs.
 
-Counts come from Spark's update-mode aggregation, whose state lives in the
-checkpoint; every micro-batch upserts the changed counts (absolute values, so
-a replayed batch writes the same rows) and re-ranks only the windows it
-touched.
+Every micro-batch upserts the counts that changed (absolute values, so a
+replayed batch writes the same rows) and re-ranks only the windows it touched.
 """
 
 from __future__ import annotations
@@ -14,14 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators import ingest
 from eventide.operators.filters import drop_static_assets, only_method
+from eventide.operators.lateness import classify_lateness, late_update_counts, too_late, with_watermark_column
 from eventide.operators.ranking import top_n
-from eventide.sources.sinks import path_exists, read_upserted, upsert_counts
+from eventide.sources.sinks import read_upserted, upsert_counts
 from eventide.sources.tables import read_table_stream
-from eventide.streaming.sinks import batch_table_writer, start
-
-
-def _hour_bucket(col: str = "window_end"):
-    return F.date_trunc("hour", F.col(col))
+from eventide.sources.versions import path_exists
+from eventide.streaming.sinks import batch_table_writer, read_batches_before, start
 
 
 def _ends(rows: DataFrame, keys: list[str], epoch_col: str, size: int, slide: int) -> DataFrame:
@@ -32,72 +28,50 @@ def _ends(rows: DataFrame, keys: list[str], epoch_col: str, size: int, slide: in
 
 def hot_pages_stream(spark: SparkSession, source: str, out: str, checkpoint: str, n: int = 3,
                      size: int = 600, slide: int = 5, delay: int = 1, lateness: int = 60,
-                     available_now: bool = True, trigger: str | None = None) -> list[StreamingQuery]:
+                     available_now: bool = True, trigger: str | None = None) -> StreamingQuery:
     """Hot pages on the log stream, with late updates for ``lateness`` seconds.
 
-    Writes ``out/counts`` (url, window_end, cnt), ``out/ranking`` (window_end,
-    rank, url, cnt; the touched windows re-ranked each micro-batch) and
-    ``out/late`` (requests too late for every window).  The watermark is set
-    on the window end, ``size + delay + lateness`` behind the greatest one, so
-    a window stops taking rows once its end plus the lateness is at or before
-    the greatest event time minus the delay.
+    Writes ``out/counts`` (window_end, url, cnt), ``out/ranking`` (window_end,
+    rank, url, cnt), both upserted for the windows that a micro-batch touched,
+    and ``out/late``, the requests too late for every window.
+
+    Each request is judged once, against the greatest time among all requests
+    that arrived before it, and that decision serves both the counts and the
+    late table: a row is in one of them, never in both.  The greatest time goes
+    from batch to batch in ``out/_mark``, and each batch's own counts stay in
+    ``out/_added``, so that a replayed batch judges and counts as before.
     """
     lines = read_table_stream(spark, source, "access_log")
     valid, _, values = ingest.access_log_checks(F.col("line"))
-    requests = lines.select("seq", valid.alias("_ok"), *values).where("_ok").drop("_ok") \
-        .withColumn("t", F.unix_seconds("ts"))
-    kept = drop_static_assets(only_method(requests))
-    ends = _ends(kept, ["url"], "t", size, slide).withWatermark("window_end", f"{size + delay + lateness} seconds")
-    counts = ends.groupBy("url", "window_end").agg(F.count(F.lit(1)).alias("cnt"))
-
-    def upsert(df: DataFrame, batch_id: int) -> None:
-        upsert_counts(df, f"{out}/counts", ["window_end", "url"], ["cnt"], _hour_bucket())
-        touched = df.select("window_end").distinct()
-        current = read_upserted(df.sparkSession, f"{out}/counts").join(touched, "window_end", "left_semi")
-        ranked = top_n(current, "window_end", "cnt", "url", n)
-        upsert_counts(ranked, f"{out}/ranking", ["window_end", "rank"], ["url", "cnt"], _hour_bucket())
-
-    q1 = start(counts.writeStream.outputMode("update").foreachBatch(upsert), f"{checkpoint}/counts",
-               available_now, trigger)
-    q2 = late_rows_stream(requests, f"{out}/late", f"{checkpoint}/late", size, slide, delay, lateness,
-                          available_now, trigger)
-    return [q1, q2]
-
-
-def late_rows_stream(all_rows: DataFrame, out: str, checkpoint: str, size: int, slide: int,
-                     delay: int, lateness: int, available_now: bool, trigger: str | None) -> StreamingQuery:
-    """Kept rows whose last window closed before they arrived.
-
-    The high-water mark (greatest event time so far) is carried from batch to
-    batch in ``out/_hwm/batch_id=<n>``; a replayed batch reads the mark of the
-    batch before it, so it diverts the same rows again.
-    """
-    tagged = all_rows.select("seq", "ip", "ts", "method", "url", "t")
-    hwm_path = f"{out}_hwm"
-    write_late = batch_table_writer(out)
-    write_hwm = batch_table_writer(hwm_path)
-
-    def divert(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        prev = None
-        if batch_id > 0 and path_exists(spark, hwm_path):
-            row = spark.read.parquet(hwm_path).where(F.col("batch_id") == batch_id - 1).first()
-            prev = row["hwm"] if row else None
+    requests = lines.select("seq", valid.alias("_ok"), *values).where("_ok").drop("_ok").withColumn("t", F.unix_seconds("ts"))
+    write_late, write_added, write_mark = (batch_table_writer(f"{out}/{name}") for name in ("late", "_added", "_mark"))
+    seconds = {"size": f"{size} seconds", "slide": f"{slide} seconds"}
+
+    def judge(df: DataFrame, batch_id: int) -> None:
+        own = df.sparkSession
+        marks = read_batches_before(own, f"{out}/_mark", batch_id, "mark long")
+        before = marks.agg(F.max("mark")).first()[0]
         df = df.persist()
-        kept_rows = drop_static_assets(only_method(df))
-        if prev is not None:
-            last_end = (F.floor(F.col("t") / F.lit(slide)) * F.lit(slide)) + F.lit(size)
-            late = kept_rows.where(last_end + F.lit(lateness) <= F.lit(prev - delay))
-        else:
-            late = kept_rows.limit(0)
-        write_late(late.select("seq", "ip", "ts", "method", "url"), batch_id)
-        batch_max = df.agg(F.max("t")).first()[0]
-        known = [v for v in (prev, batch_max) if v is not None]
-        hwm = max(known) if known else None
-        write_hwm(spark.createDataFrame([(hwm,)], "hwm long"), batch_id)
+        marked = with_watermark_column(df, delay=f"{delay} seconds")
+        if before is not None:
+            marked = marked.withColumn("wm", F.greatest("wm", F.lit(before - delay)))
+        judged = classify_lateness(drop_static_assets(only_method(marked)), **seconds, lateness=f"{lateness} seconds").persist()
+        write_late(too_late(judged).select("seq", "ip", "ts", "method", "url"), batch_id)
+        write_added(late_update_counts(judged, ["url"], **seconds).select("window_end", "url", F.col("cnt_final").alias("cnt")), batch_id)
+        write_mark(df.agg(F.max("t").alias("mark")), batch_id)
+        judged.unpersist()
         df.unpersist()
 
-    return start(tagged.writeStream.foreachBatch(divert), checkpoint, available_now, trigger)
+        added = own.read.parquet(f"{out}/_added")
+        touched = added.where(F.col("batch_id") == batch_id).select("window_end").distinct()
+        first = touched.agg(F.min("window_end")).first()[0]
+        if first is not None:
+            current = added.where((F.col("batch_id") <= batch_id) & (F.col("window_end") >= F.lit(first))) \
+                .join(touched, "window_end", "left_semi").groupBy("window_end", "url").agg(F.sum("cnt").alias("cnt"))
+            upsert_counts(current, f"{out}/counts", ["window_end", "url"], ["cnt"])
+            upsert_counts(top_n(current, "window_end", "cnt", "url", n), f"{out}/ranking", ["window_end", "rank"], ["url", "cnt"])
+
+    return start(requests.writeStream.foreachBatch(judge), checkpoint, available_now, trigger)
 
 
 def hot_items_changelog(spark: SparkSession, source: str, out: str, checkpoint: str, n: int = 5,
@@ -122,9 +96,9 @@ def hot_items_changelog(spark: SparkSession, source: str, out: str, checkpoint:
 
     def diff(df: DataFrame, batch_id: int) -> None:
         spark_ = df.sparkSession
-        upsert_counts(df, f"{out}/counts", ["window_end", "item_id"], ["cnt"], _hour_bucket())
+        upsert_counts(df, f"{out}/counts", ["window_end", "item_id"], ["cnt"])
         touched = df.select("window_end").distinct()
-        current = read_upserted(spark_, f"{out}/counts").join(touched, "window_end", "left_semi")
+        current = read_upserted(spark_, f"{out}/counts", ["window_end", "item_id"]).join(touched, "window_end", "left_semi")
         after = top_n(current, "window_end", "cnt", "item_id", n).checkpoint(eager=True)
         cols = ["window_end", "rank", "item_id", "cnt"]
         if path_exists(spark_, f"{out}/ranking"):

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventide.sources.versions import read_output
+
 
 def batch_table_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None,
                        partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
@@ -65,6 +67,12 @@ def read_batches(spark, path: str, schema: str | None = None) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def read_batches_before(spark, path: str, batch_id: int, schema: str) -> DataFrame:
+    """What earlier micro-batches wrote.  A replayed batch sees the same rows as at its first try."""
+    rows = read_output(spark, path, f"{schema}, batch_id long")
+    return rows.where(F.col("batch_id") < batch_id).drop("batch_id")
+
+
 def console_stream(df: DataFrame, label: str | None = None, checkpoint: str | None = None,
                    output_mode: str = "append") -> StreamingQuery:
     """Prints each micro-batch of a stream under an optional label (for watching a job, not for results)."""

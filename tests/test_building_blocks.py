@@ -64,8 +64,7 @@ def test_upsert_is_idempotent_and_new_values_win(spark, tmp_path):
     update = spark.createDataFrame([("a", 2, 25), ("c", 1, 1)], "h string, k long, v long")
     upsert_counts(update, path, ["h", "k"], ["v"])
     upsert_counts(update, path, ["h", "k"], ["v"])
-    assert sorted(tuple(r) for r in read_upserted(spark, path).select("h", "k", "v").collect()) == \
-        [("a", 1, 10), ("a", 2, 25), ("b", 1, 5), ("c", 1, 1)]
+    assert sorted(map(tuple, read_upserted(spark, path, ["h", "k"]).collect())) == [("a", 1, 10), ("a", 2, 25), ("b", 1, 5), ("c", 1, 1)]
 
 
 def test_route_by_status_writes_one_folder_per_status(spark, tmp_path):

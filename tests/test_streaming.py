@@ -8,9 +8,10 @@ import time
 
 from pyspark.sql import functions as F
 
-from eventide.plans import ads, logins, orders
+from eventide.plans import ads, logins, orders, pages
+from eventide.sources.sinks import read_upserted
 from eventide.sources.tables import schema_of
-from eventide.streaming import jobs
+from eventide.streaming import jobs, rankings
 from eventide.streaming.sinks import read_batches
 
 T = 1748822400
@@ -113,28 +114,36 @@ def test_changelog_replays_to_the_batch_ranking(spark, tmp_path, make_folder):
     assert any(not r.is_add for r in log)  # item 20 and then item 30 overtake earlier leaders
 
 
-def test_hot_pages_stream_upserts_late_updates(spark, tmp_path):
-    from eventide.sources.sinks import read_upserted
-    from eventide.streaming import rankings
+def test_hot_pages_stream_counts_or_diverts_each_request(spark, tmp_path, make_folder):
+    """Late updates count, and a request that comes right after a jump in time is diverted and not counted; as in the batch jobs."""
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
     line = "1.1.1.1 - - 02/06/2025:{} +0000 GET {}"
-    land(spark, src, "access_log",
-         [(0, line.format("00:10:00", "/a")), (1, line.format("00:10:01", "/b"))],
-         [(2, line.format("00:10:30", "/b"))],
-         [(3, line.format("00:10:02", "/b"))],    # behind the on-time watermark, inside the lateness
-         [(4, line.format("02:00:00", "/c"))],
-         [(6, line.format("02:00:01", "/c"))],
-         # too late for every window: Spark filters rows behind the watermark of the batch before
-         # last, when their windows' state is also gone, so it comes two batches after the jump
-         [(5, line.format("00:10:03", "/a"))])
-    for q in rankings.hot_pages_stream(spark, src, out, ck):
-        drain(q)
-    ranking = {(r.window_end, r.rank): (r.url, r.cnt) for r in read_upserted(spark, f"{out}/ranking").collect()}
-    from datetime import datetime
-    assert ranking[(datetime(2025, 6, 2, 0, 10, 5), 1)] == ("/b", 2)   # the late update counts
-    assert ranking[(datetime(2025, 6, 2, 0, 10, 5), 2)] == ("/a", 1)
-    late = [r.seq for r in read_batches(spark, f"{out}/late").collect()]
-    assert late == [5]
+    log = [(0, line.format("00:10:00", "/a")), (1, line.format("00:10:01", "/b")), (2, line.format("00:10:30", "/b")),
+           (3, line.format("00:10:02", "/b")), (4, line.format("02:00:00", "/c")), (5, line.format("00:10:03", "/a")),
+           (6, line.format("01:59:59", "/c")), (7, line.format("01:48:50", "/c"))]
+    land(spark, src, "access_log", log[:2], log[2:3], log[3:5])
+    drain(rankings.hot_pages_stream(spark, src, out, ck))
+    land(spark, src, "access_log", log[5:7], log[7:])
+    drain(rankings.hot_pages_stream(spark, src, out, ck))   # restart from the checkpoint
+    batch = make_folder(access_log=log)
+    ranking = read_upserted(spark, f"{out}/ranking", ["window_end", "rank"]).select("window_end", "rank", "url", "cnt")
+    assert sorted(map(tuple, ranking.collect())) == sorted(map(tuple, pages.hot_pages(spark, batch).collect()))
+    late = read_batches(spark, f"{out}/late").collect()
+    assert sorted(row.seq for row in late) == sorted(row.seq for row in pages.late_page_hits(spark, batch).collect()) == [5, 7]
+
+
+def test_no_order_is_decided_twice(spark, tmp_path):
+    """An order with another event days after its outcome keeps the one row it has."""
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    days = 86400
+    land(spark, src, "order_events", [(0, 1, "create", "", T), (1, 1, "pay", "t1", T + 10), (2, 2, "create", "", T)],
+         [(3, 3, "create", "", T + 3 * days)], [(4, 3, "modify", "", T + 3 * days + 60)])
+    drain(jobs.order_status_stream(spark, src, out, ck))
+    land(spark, src, "order_events", [(5, 1, "create", "", T + 7 * days // 2), (6, 2, "pay", "t2", T + 7 * days // 2)],
+         [(7, -1, "modify", "", END)], [(8, -1, "modify", "", END + 1)])
+    drain(jobs.order_status_stream(spark, src, out, ck))
+    got = sorted((row.order_id, row.status) for row in read_batches(spark, out).collect())
+    assert got == [(1, "paid"), (2, "timeout"), (3, "timeout")]
 
 
 def test_login_stream_pairs_across_time_buckets(spark, tmp_path, make_folder):
