@@ -24,8 +24,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page's address may be crawled, and the rule that says so."""
-    return url_filter.judge_urls(table(spark, folder, "pages")).drop("url")
+    """Whether each page's address may be crawled, and the host rule or, failing that, the word rule that says so."""
+    judged = url_filter.judge_urls(table(spark, folder, "pages"))
+    by_word = F.startswith("rule", F.lit("*"))
+    return judged.select("page_id", "host", "path", F.when(~by_word, F.col("rule")).alias("rule"), "verdict",
+                         F.when(by_word, F.col("rule")).alias("word_rule"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,7 @@ BATCH_CHARS = 4 << 20
 #: Bits of a set's parity sketch, kept in longs.
 PARITY = 512
 PARITIES = [f"parity{i}" for i in range(PARITY // 64)]
-#: Texts in a block of candidate pairs, about; a task holds two blocks.
+#: Texts in a block, about; a task holds two blocks.
 BLOCK_TEXTS = 1000
 
 
@@ -85,7 +85,7 @@ def shingle_frequencies(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per text: its set's size and print, how typical it is, its prefix, and bit masks of two more prefixes."""
+    """Per text: its set's size and print, how typical it is, and its prefixes under three orders; the last two in 16 bits a token."""
     counts = shingle_frequencies(docs, size)
     classes = docs.sparkSession.sparkContext.broadcast(np.log2(counts + 1).astype(np.float16))
 
@@ -101,33 +101,31 @@ def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 for order in range(3):
                     key = rank | mix(found + np.uint64(order)) >> np.uint64(6)
                     prefixes.append(found[np.argpartition(key, length - 1)[:length]] if length < n else found)
-                masks = [int(np.bitwise_or.reduce(np.uint64(1) << (mix(p) & np.uint64(63)), initial=np.uint64(0)).view(np.int64))
-                         for p in prefixes[1:]]
+                others = [np.unique(mix(prefix).astype(np.uint16)).view(np.int16) for prefix in prefixes[1:]]
                 prints = (int(found.sum().view(np.int64)), int(mix(found).sum().view(np.int64))) if n else (0, 0)
                 odd = np.packbits(np.bincount((found >> np.uint64(40)).astype(np.int64) % PARITY, minlength=PARITY) & 1)
-                rows.append((n, *prints, float(common.astype(np.float32).mean()) if n else 0.0, prefixes[0].view(np.int64), *masks, *odd.view(np.int64)))
+                rows.append((n, *prints, float(common.astype(np.float32).mean()) if n else 0.0, prefixes[0].view(np.int64), *others, *odd.view(np.int64)))
             columns = list(zip(*rows, strict=True))
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float32(), pa.list_(pa.int64()), *[pa.int64()] * (2 + len(PARITIES))]
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float32(), pa.list_(pa.int64()), *[pa.list_(pa.int16())] * 2, *[pa.int64()] * len(PARITIES)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
-                ["id", "n", "print1", "print2", "typical", "prefix", "mask2", "mask3", *PARITIES])
+                ["id", "n", "print1", "print2", "typical", "prefix", "prefix2", "prefix3", *PARITIES])
 
     return docs.mapInArrow(profile, "id long, n long, print1 long, print2 long, typical float, prefix array<long>, "
-                                    "mask2 long, mask3 long, " + ", ".join(f"{name} long" for name in PARITIES))
+                                    "prefix2 array<short>, prefix3 array<short>, " + ", ".join(f"{name} long" for name in PARITIES))
 
 
-TRAITS = ["n", "mask2", "mask3", *PARITIES]
+TRAITS = ["n", *PARITIES]
 
 
 def _plausible(percent: int) -> str:
-    """Whether texts with TRAITS `x_a` and `x_b` pass the other two prefix filters and can overlap enough.
+    """Whether texts with TRAITS `x_a` and `x_b` can overlap enough.
 
     Each shingle that only one set has flips one bit of its parity sketch, so
     the bits that differ are never more than the shingles that differ.
     """
     differ = " + ".join(f"bit_count({name}_a ^ {name}_b)" for name in PARITIES)
     return f"""100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)
-        and (mask2_a & mask2_b) <> 0 and (mask3_a & mask3_b) <> 0
         and {100 + percent} * ({differ}) <= {100 - percent} * (n_a + n_b)"""
 
 
@@ -135,12 +133,20 @@ def _side(frame: DataFrame, side: str, *more: str | Column) -> DataFrame:
     return frame.select(*more, F.col("id").alias(side), *[F.col(name).alias(f"{name}_{side}") for name in TRAITS])
 
 
+def _in_all_orders(pairs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Those (a, b) pairs that share a prefix token under the other two orders as well."""
+    for side in "ab":
+        pairs = pairs.join(firsts.select(F.col("id").alias(side), *[F.col(name).alias(f"{name}_{side}") for name in ("prefix2", "prefix3")]), side)
+    return pairs.where(F.arrays_overlap("prefix2_a", "prefix2_b") & F.arrays_overlap("prefix3_a", "prefix3_b")).select("a", "b")
+
+
 def verify_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those (a, b) pairs of ids whose texts are similar enough, from the texts themselves.
 
-    Ids fall into blocks of about BLOCK_TEXTS, and the pairs between two blocks
-    are checked together.  So a text with thousands of candidates travels once
-    per block, not once per candidate, and its shingles are hashed once there.
+    Texts that hang together over candidate pairs are checked in one place, so
+    that each travels and is hashed once.  Where more than BLOCK_TEXTS hang
+    together, they fall into blocks, and the pairs between two blocks are
+    checked together.
     """
     def check(pairs: pa.Table, texts: pa.Table) -> pa.Table:
         sets: dict[int, np.ndarray] = {}
@@ -154,11 +160,16 @@ def verify_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) ->
         return pairs.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     pairs = written(pairs, "pairs")
-    blocks = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().count() // BLOCK_TEXTS + 1
-    pairs = pairs.select("a", "b", *[F.pmod(F.xxhash64(side), F.lit(blocks)).alias(f"block_{side}") for side in "ab"])
-    needed = pairs.select(F.col("block_a").alias("row"), F.col("block_b").alias("column"), F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = needed.join(docs, "id").groupBy("row", "column")
-    return pairs.groupBy("block_a", "block_b").cogroup(texts).applyInArrow(check, "a long, b long")
+    parts = connected_components(pairs)
+    bins = parts.count() // BLOCK_TEXTS + 1
+    blocks = parts.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
+    place = F.when(F.col("blocks") > 1, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(bins)) - bins)
+    places = written(parts.join(blocks, "component").select("node", place.alias("place"), F.pmod(F.xxhash64("node"), "blocks").alias("block")), "places")
+    pairs = pairs.join(places.select(F.col("node").alias("a"), "place", F.col("block").alias("block_a")), "a") \
+        .join(places.select(F.col("node").alias("b"), F.col("block").alias("block_b")), "b")
+    needed = pairs.select(F.col("place").alias("at"), F.col("block_a").alias("row"), F.col("block_b").alias("column"), F.explode(F.array("a", "b")).alias("id"))
+    texts = needed.distinct().join(docs, "id").groupBy("at", "row", "column")
+    return pairs.groupBy("place", "block_a", "block_b").cogroup(texts).applyInArrow(check, "a long, b long")
 
 
 def similar_texts(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -181,7 +192,7 @@ def similar_texts(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     ties = (shared.where("key <> hub").select("key", "hub").distinct()
             .join(_side(firsts, "a", "key"), "key").join(_side(firsts, "b", F.col("key").alias("hub")), "hub")
             .where(_plausible(percent)).select("a", "b"))
-    linked = written(verify_pairs(ties, docs, size, percent), "links")
+    linked = written(verify_pairs(_in_all_orders(ties, firsts), docs, size, percent), "links")
 
     parts = connected_components(linked)
     details = firsts.select("key", "id", *TRAITS).join(parts.withColumnRenamed("node", "id"), "id", "left")
@@ -190,7 +201,7 @@ def similar_texts(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     rest = placed.where("key <> hub").join(open_tokens, "token")
     crossing = (_side(rest, "a", "token", F.col("part").alias("part_a")).join(_side(rest, "b", "token", F.col("part").alias("part_b")), "token")
                 .where("a < b and part_a <> part_b and " + _plausible(percent)).select("a", "b").distinct())
-    links = linked.unionByName(verify_pairs(crossing, docs, size, percent))
+    links = linked.unionByName(verify_pairs(_in_all_orders(crossing, firsts), docs, size, percent))
 
     parts = connected_components(links)
     found = sets.join(parts, F.col("set") == F.col("node"), "left").select(*keys, F.coalesce("component", "set").alias("component_id"))

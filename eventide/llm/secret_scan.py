@@ -110,7 +110,7 @@ def _postings(texts: list[str], trigrams: list[bytes]) -> dict[bytes, np.ndarray
     encoded = [text.encode("utf-8", "surrogatepass") for text in texts]
     joined = np.frombuffer(b"\0\0".join(encoded).lower(), np.uint8)
     ends = np.cumsum([len(text) + 2 for text in encoded])
-    table = np.zeros(1 << 24, np.uint8)
+    table = np.zeros(1 << 24, np.min_scalar_type(len(trigrams)))
     for number, gram in enumerate(trigrams, 1):
         table[int.from_bytes(gram, "big")] = number
     wide = joined.astype(np.uint32)

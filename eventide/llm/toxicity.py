@@ -13,8 +13,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -72,8 +71,7 @@ def _features(lexicon: frozenset[str]):
 
 def with_features(docs: DataFrame, lexicon: frozenset[str], text: str = "text") -> DataFrame:
     measured = docs.withColumn("_measured", _features(lexicon)(F.col(text)))
-    return VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(
-        measured.select("*", "_measured.*")).drop("_measured", *FEATURES)
+    return measured.withColumn("_features", array_to_vector(F.array(*[f"_measured.{name}" for name in FEATURES]))).drop("_measured")
 
 
 def learn_lexicon(labelled: DataFrame) -> frozenset[str]:
@@ -92,13 +90,15 @@ def learn_lexicon(labelled: DataFrame) -> frozenset[str]:
 
 
 class ToxicityModel:
-    """A lexicon, boosted trees and their calibration."""
+    """A lexicon, boosted trees and their calibration; without trees every text gets the same score."""
 
-    def __init__(self, lexicon: frozenset[str], trees, curve) -> None:
-        self.lexicon, self.trees, self.curve = lexicon, trees, curve
+    def __init__(self, lexicon: frozenset[str], trees=None, curve=None, score: float = 0.0) -> None:
+        self.lexicon, self.trees, self.curve, self.same_score = lexicon, trees, curve, score
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """`docs` with `score`, from 0 to 1; a column of that name is replaced."""
+        if self.trees is None:
+            return docs.withColumn("score", F.lit(self.same_score))
         raw = self.trees.transform(with_features(docs.drop("score"), self.lexicon, text))
         raw = raw.withColumn("_raw", vector_to_array("_probability")[1])
         scored = self.curve.transform(raw).withColumn("score", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "_score")))
@@ -106,13 +106,20 @@ class ToxicityModel:
 
 
 def fit_toxicity(labelled: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Fits on about `rows` of the (doc_id, text, toxic) rows, chosen by a hash of doc_id; a quarter of them calibrates."""
+    """Fits on about `rows` of the (doc_id, text, toxic) rows, chosen by a hash of doc_id; a quarter of them calibrates.
+
+    With too few rows for both, the score of every text is the share of toxic ones, or 0 without any.
+    """
     labelled = labelled.where("toxic is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, rows / max(1, labelled.count()))
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     for_curve: Column = F.pmod(F.hash("doc_id"), F.lit(4)) == 0
     lexicon = learn_lexicon(chosen.where(~for_curve))
     measured = with_features(chosen, lexicon).select("toxic", "_features", for_curve.alias("_curve")).coalesce(8).persist()
+    toxic, size, parts = measured.agg(F.avg("toxic"), F.count("*"), F.count_distinct("_curve")).first()
+    if parts < 2:
+        measured.unpersist()
+        return ToxicityModel(lexicon, score=toxic if size else 0.0)
     trees = GBTClassifier(featuresCol="_features", labelCol="toxic", predictionCol="_class", maxIter=15, maxDepth=3,
                           seed=1).fit(measured.where("not _curve"))
     trees.setRawPredictionCol("_margin").setProbabilityCol("_probability")

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.llm import (components, decontamination, jobs, long_repeats, main_text, ngram_join, paragraph_dedup, piece_tokens,
                           quality, secret_scan, toxicity, url_filter)
@@ -173,6 +174,27 @@ def test_toxicity_learns_words_and_scores_every_text(spark):
     assert model.score(spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")).where("score between 0 and 1").count() == 2
 
 
+def test_hundreds_of_rules_find_their_own_secrets():
+    rules = tuple(secret_scan.Rule(f"k{i}", f"key{i:03d}[{chr(97 + i % 26)}]{{2}}zq{chr(97 + i // 26)}x{i:03d}") for i in range(300))
+    texts = [f"made up: key{i:03d}{chr(97 + i % 26) * 2}zq{chr(97 + i // 26)}x{i:03d} end" for i in range(300)]
+    assert [[kind for _, _, kind in spans] for spans in secret_scan.find_secrets(texts, rules)] == [[f"k{i}"] for i in range(300)]
+
+
+def test_toxicity_without_labels_or_with_columns_named_like_features(spark, docs):
+    nothing = toxicity.fit_toxicity(spark.createDataFrame([], "doc_id long, text string, toxic int"))
+    assert {row.score for row in nothing.score(docs).collect()} == {0.0}
+    named = docs.select("doc_id", "text", *[F.lit(7).alias(name) for name in toxicity.FEATURES])
+    assert toxicity.with_features(named, frozenset()).select(*toxicity.FEATURES).distinct().collect() == [(7,) * len(toxicity.FEATURES)]
+
+
+def test_url_verdicts_name_only_host_rules_as_rule(spark, tmp_path):
+    urls = ["http://a.net/x", "https://example.net/en/casino", "http://shop.org/casino", "http://shop.org/fr/a", None, "no address"]
+    spark.createDataFrame(enumerate(urls), "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = {row.page_id: (row.rule, row.verdict, row.word_rule) for row in jobs.url_verdicts(spark, str(tmp_path)).collect()}
+    assert got == {0: ("net/", "block", None), 1: ("example.net/en/", "allow", None), 2: (None, "block", "*casino*"),
+                   3: ("org/fr/", "allow", None), 4: (None, "allow", None), 5: (None, "allow", None)}
+
+
 def test_main_text_keeps_the_article_only():
     page = ("<head><title>t</title></head><nav><a href=/>Home</a></nav><div class='cookie-notice'>We use cookies, really.</div>"
             "<article><h1>A &amp; B</h1><p>One <b>bo</b>ld\n line.<p>Two.</article><div class=comments><p>Nice, very nice!</p></div>")
