@@ -17,6 +17,21 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+#: Up to this many ids are sent to all tasks, so that the texts they concern need not move.
+BROADCAST_IDS = 1 << 20
+
+
+def small_everywhere(ids: DataFrame) -> DataFrame:
+    """Marks written `ids` for a broadcast if they are few enough; otherwise a join shuffles both sides."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """`docs` without the rows whose doc_id, null included, is among `ids`."""
+    ids = small_everywhere(written(ids.select("doc_id"), "ids"))
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for all nodes of the (a, b) edges; a component is named by its smallest node.
 

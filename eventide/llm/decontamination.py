@@ -12,7 +12,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from eventide.llm.components import written
+from eventide.llm.components import without_ids
 from eventide.llm.text import ascii_lower, split_words, window_at
 
 #: Everything but digits, letters and non-ASCII characters separates words.
@@ -20,8 +20,6 @@ GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 10
 #: The window table is broadcast up to this size and joined by shuffle beyond it.
 BROADCAST_BYTES = 64 << 20
-#: As many hit documents are looked up without moving the others.
-BROADCAST_IDS = 1 << 20
 #: The bit array looks at every third word of a window, which is nearly as telling as all.
 PROBE_STEP = 3
 #: The bit array has 64 bits for each window, and never more than 2 MB.
@@ -107,7 +105,4 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """`docs` without the documents that hold a whole benchmark window."""
-    hit = written(find_contamination(docs, benchmark, window).where("n_hit > 0").select("doc_id").distinct(), "hit")
-    if hit.count() <= BROADCAST_IDS:
-        hit = F.broadcast(hit)
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")
+    return without_ids(docs, find_contamination(docs, benchmark, window).where("n_hit > 0").select("doc_id").distinct())

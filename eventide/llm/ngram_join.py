@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from eventide.llm.components import connected_components, written
+from eventide.llm.components import connected_components, small_everywhere, written
 from eventide.llm.text import join_hashes, mix, word_hashes
 
 SHINGLE = 3
@@ -168,7 +168,7 @@ def verify_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) ->
     pairs = pairs.join(places.select(F.col("node").alias("a"), "place", F.col("block").alias("block_a")), "a") \
         .join(places.select(F.col("node").alias("b"), F.col("block").alias("block_b")), "b")
     needed = pairs.select(F.col("place").alias("at"), F.col("block_a").alias("row"), F.col("block_b").alias("column"), F.explode(F.array("a", "b")).alias("id"))
-    texts = needed.distinct().join(docs, "id").groupBy("at", "row", "column")
+    texts = docs.join(small_everywhere(written(needed.distinct(), "needed")), "id").groupBy("at", "row", "column")
     return pairs.groupBy("place", "block_a", "block_b").cogroup(texts).applyInArrow(check, "a long, b long")
 
 
