@@ -3,6 +3,11 @@
 Each stage takes all documents that the one before kept, is written as Parquet
 to the shared checkpoint folder, and is read again by the next.  All stages
 but the last return the columns of `documents`.
+
+Documents with null or empty texts pass all stages and have no pieces.  Of
+equal or nearly equal documents the one with the smallest doc_id stays, and
+rows that repeat a doc_id stay or go together.  Without labels nothing counts
+as toxic, without a benchmark nothing leaks, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -10,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.llm import decontamination, jobs, ngram_join, piece_tokens, secret_scan, toxicity
-from eventide.llm.components import written
+from eventide.llm.components import without_ids, written
 
 TOXIC = 0.3
 
@@ -25,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word shingles."""
     groups = ngram_join.similar_texts(docs.select("doc_id", "text"), size=5, percent=80)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, groups.where("doc_id <> component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
