@@ -85,7 +85,7 @@ def shingle_frequencies(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per text: its set's size and print, how typical it is, and its prefixes under three orders; the last two in 16 bits a token."""
+    """Per text: its set's size and print, how typical it is, and its prefixes under three orders; the last two in 32 bits a token."""
     counts = shingle_frequencies(docs, size)
     classes = docs.sparkSession.sparkContext.broadcast(np.log2(counts + 1).astype(np.float16))
 
@@ -101,18 +101,18 @@ def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 for order in range(3):
                     key = rank | mix(found + np.uint64(order)) >> np.uint64(6)
                     prefixes.append(found[np.argpartition(key, length - 1)[:length]] if length < n else found)
-                others = [np.unique(mix(prefix).astype(np.uint16)).view(np.int16) for prefix in prefixes[1:]]
+                others = [np.unique(mix(prefix).astype(np.uint32)).view(np.int32) for prefix in prefixes[1:]]
                 prints = (int(found.sum().view(np.int64)), int(mix(found).sum().view(np.int64))) if n else (0, 0)
                 odd = np.packbits(np.bincount((found >> np.uint64(40)).astype(np.int64) % PARITY, minlength=PARITY) & 1)
                 rows.append((n, *prints, float(common.astype(np.float32).mean()) if n else 0.0, prefixes[0].view(np.int64), *others, *odd.view(np.int64)))
             columns = list(zip(*rows, strict=True))
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float32(), pa.list_(pa.int64()), *[pa.list_(pa.int16())] * 2, *[pa.int64()] * len(PARITIES)]
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float32(), pa.list_(pa.int64()), *[pa.list_(pa.int32())] * 2, *[pa.int64()] * len(PARITIES)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
                 ["id", "n", "print1", "print2", "typical", "prefix", "prefix2", "prefix3", *PARITIES])
 
     return docs.mapInArrow(profile, "id long, n long, print1 long, print2 long, typical float, prefix array<long>, "
-                                    "prefix2 array<short>, prefix3 array<short>, " + ", ".join(f"{name} long" for name in PARITIES))
+                                    "prefix2 array<int>, prefix3 array<int>, " + ", ".join(f"{name} long" for name in PARITIES))
 
 
 TRAITS = ["n", *PARITIES]
