@@ -19,7 +19,6 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -33,16 +32,23 @@ CHUNK = 256
 ROW_WINDOWS = 64
 #: The filter of shared anchors is a bit array of 32 MB at every input size; when it fills up, more rows pass.
 BUCKET_BITS, FILTER_BITS = 8, 28
-BATCH_BYTES = 2 << 20
+#: Bytes and rows that a task handles at a time.
+BATCH_BYTES, BATCH_ROWS = 1 << 20, 512
 SPANS = "doc_id long, begin long, end long"
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(at, BATCH_ROWS)
+
+
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """(document ids, where each begins, all bytes, chunks to leave out) of about BATCH_BYTES at a time.
 
     The chunks are (begin, end) pairs that a third column may list.
     """
-    for batch in batches:
+    for batch in _small(batches):
         ids, texts = batch.column(0).to_pylist(), [(t or "").encode("utf-8", "surrogatepass") for t in batch.column(1).to_pylist()]
         copied = batch.column(2).to_pylist() if batch.num_columns > 2 else [None] * len(ids)
         start = size = 0
@@ -99,12 +105,11 @@ def _copied_chunks(docs: DataFrame) -> DataFrame:
 
 def _later_copies(strings: list[bytes], doc: np.ndarray) -> np.ndarray:
     """Whether a smaller document among `doc` has the same string."""
-    if not strings:
-        return np.zeros(0, bool)
-    codes, _ = pd.factorize(np.array(strings, object))
-    least = np.full(codes.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, codes, doc)
-    return doc > least[codes]
+    least: dict[bytes, int] = {}
+    for string, own in zip(strings, doc.tolist(), strict=True):
+        if least.setdefault(string, own) > own:
+            least[string] = own
+    return np.array([least[string] for string in strings], np.int64) < doc
 
 
 def _runs(begins: np.ndarray, data: np.ndarray, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -255,7 +260,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = repeated_spans(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("found"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             kept, spans, sizes = [], [], []
             for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 data, runs, parts, last = (text or "").encode("utf-8", "surrogatepass"), [], [], 0
