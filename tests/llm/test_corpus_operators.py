@@ -218,6 +218,19 @@ def test_main_text_keeps_all_of_an_article_without_article_element():
     assert main_text.main_text(page) == f"Title\nIntro.\n{long}\nWell said.\n1\n2\nAn aside."
 
 
+def test_main_text_follows_text_and_not_the_article_element():
+    story = "".join(f"<p>{'Once more, the river rose; nobody slept. ' * 5}{i}</p>" for i in range(6))
+    lines = re.sub("<p>", "", story).replace("</p>", "\n").strip()
+    # Reader comments made up for the test.
+    comments = "".join(f"<article class='comment-body'><p>I was there, and it was {word}.</p></article>" for word in ("wet", "cold", "loud"))
+    for page in (f"<div>{story}</div>{comments}", f"<article>{story}</article>{comments}", f"<article>{story}{comments}</article>",
+                 f"<div>{story}</div><section class='comments'><article><p>Me too, I think.</p></article></section>",
+                 f"<form action='/'><div>{story}</div></form>", f"<div><div>{story}</div><div><p>Rain today.</p><p>Also new: shoes.</p></div></div>"):
+        assert main_text.main_text(f"<body>{page}</body>") == lines
+    own_header = f"<header>Daily</header><article><header><h1>The flood</h1><p>By A. Writer</p></header>{story}</article>"
+    assert main_text.main_text(own_header) == f"The flood\n{lines}"
+
+
 def test_pieces_equal_the_models_own_and_decode_exactly(spark, docs, corpus):
     model = (Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model").read_bytes()
     from sentencepiece import SentencePieceProcessor
