@@ -6,7 +6,7 @@ those at or behind the watermark: a row that is not late cannot come before
 them any more.  Released rows drive a small machine whose context (a few
 recent events, an open burst, open orders) is kept in the state as JSON.  An
 event-time timeout wakes the key when the watermark passes its next deadline
-(the earliest buffered row or a window end), and the state is removed as soon
+(the earliest buffered row or a window end), and its state is removed as soon
 as nothing in it can matter again, so state stays bounded by the open work.
 """
 
@@ -16,6 +16,7 @@ import json
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
 
@@ -190,47 +191,61 @@ class OrderStatusMachine(Machine):
         return None
 
 
-def _native(v):
-    return v.item() if hasattr(v, "item") else v
+def _plain(column: pd.Series) -> list:
+    """A column's values as Python's own; numbers that became floats because some are missing are whole again."""
+    if column.dtype.kind == "f":
+        return [None if v != v else int(v) for v in column.tolist()]
+    return column.tolist()
 
 
 def run_machines(stream: DataFrame, keys: list[str], event_cols: list[str], machine: type[Machine], params: dict,
-                 output_schema: str, out_cols: list[str]) -> DataFrame:
+                 output_schema: str, out_cols: list[str], parts: int = 1024) -> DataFrame:
     """Groups a watermarked stream by ``keys`` and drives one ``machine`` per key.
 
     ``event_cols`` start with the epoch-seconds time and the seq.  The output
-    holds the key columns followed by ``out_cols``.
+    holds the key columns followed by ``out_cols``.  Most keys have only a few
+    events, and calling Python for each key would take far longer than its
+    work, so keys are dealt out to ``parts`` groups that keep their states together.
     """
     columns = [*keys, *out_cols]
+    width = len(keys)
 
-    def fn(key: tuple, batches, state: GroupState):
-        wm = state.getCurrentWatermarkMs() / 1000.0
-        saved = json.loads(state.get[0]) if state.exists else {}
-        m = machine(tuple(_native(k) for k in key), saved.get("m"), params)
-        pending = saved.get("p", [])
-        for pdf in batches:
-            pending.extend([[_native(v) for v in row] for row in pdf[event_cols].itertuples(index=False, name=None)])
+    def drive(key: tuple, saved: dict, events: list, wm: float) -> tuple[list[tuple], dict | None]:
+        """One key's output, and what to keep of it: context, events ahead of the watermark, next deadline."""
+        m = machine(key, saved.get("m"), params)
         if m.expired(wm):
-            if state.exists:
-                state.remove()
-            return
-        pending.sort(key=lambda e: (e[0], e[1]))
+            return [], None
+        pending = sorted(saved.get("p", []) + events, key=lambda e: (e[0], e[1]))
         ready = [e for e in pending if e[0] <= wm]
         pending = pending[len(ready):]
-        out = []
-        for ev in ready:
-            out.extend(m.step(ev))
+        out = [row for event in ready for row in m.step(event)]
         out.extend(m.tick(wm))
         if not pending and m.idle():
-            if state.exists:
-                state.remove()
-        else:
-            state.update((json.dumps({"m": m.ctx, "p": pending}),))
-            due = [d for d in (m.deadline(), pending[0][0] * 1000 - 1 if pending else None) if d is not None]
-            state.setTimeoutTimestamp(int(max(min(due), state.getCurrentWatermarkMs() + 1)))
+            return out, None
+        due = [d for d in (m.deadline(), pending[0][0] * 1000 - 1 if pending else None) if d is not None]
+        return out, {"m": m.ctx, "p": pending, "d": int(min(due))}
+
+    def fn(part: tuple, batches, state: GroupState):
+        wm_ms = state.getCurrentWatermarkMs()
+        kept = {tuple(key): saved for key, saved in json.loads(state.get[0])} if state.exists else {}
+        events: dict[tuple, list] = {key: [] for key, saved in kept.items() if saved["d"] < wm_ms}
+        for pdf in batches:
+            for row in zip(*(_plain(pdf[name]) for name in [*keys, *event_cols])):
+                events.setdefault(row[:width], []).append(list(row[width:]))
+        out = []
+        for key, new in events.items():
+            rows, saved = drive(key, kept.pop(key, {}), new, wm_ms / 1000.0)
+            out.extend(key + tuple(row) for row in rows)
+            if saved:
+                kept[key] = saved
+        if kept:
+            state.update((json.dumps(list(kept.items())),))
+            state.setTimeoutTimestamp(max(min(saved["d"] for saved in kept.values()), wm_ms + 1))
+        elif state.exists:
+            state.remove()
         if out:
-            yield pd.DataFrame([tuple(key) + tuple(o) for o in out], columns=columns)
-
-    return stream.groupBy(*keys).applyInPandasWithState(fn, output_schema, "state string", "append",
-                                                        "EventTimeTimeout")
+            yield pd.DataFrame(out, columns=columns, dtype=object)  # numbers stay whole beside missing ones
 
+    part = F.pmod(F.xxhash64(*keys), F.lit(parts)).alias("_state_part")
+    return stream.select("*", part).groupBy("_state_part").applyInPandasWithState(fn, output_schema, "state string", "append",
+                                                                                  "EventTimeTimeout")

@@ -263,6 +263,17 @@ def test_hot_pages_stream_starts_with_requests_that_do_not_count(spark, tmp_path
     assert {(row.url, row.cnt) for row in ranking.collect()} == {("/a", 1)} and ranking.count() == 120
 
 
+def test_many_open_orders_share_few_states(spark, tmp_path):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    land(spark, src, "order_events", [(i, i, "create", "", T) for i in range(3000)], [(3000 + i, i, "pay", f"t{i}", T + 9) for i in range(2999)])
+    drain(jobs.order_pay_timeout_stream(spark, src, out, ck))
+    assert 0 < spark.read.format("statestore").option("operatorId", 0).load(ck).count() <= 1024
+    land(spark, src, "order_events", [(9000, -1, "modify", "", END)])
+    drain(jobs.order_pay_timeout_stream(spark, src, out, ck))
+    rows = read_batches(spark, out)
+    assert {(row.status, row["count"]) for row in rows.groupBy("status").count().collect()} == {("paid", 2999), ("timeout", 1)}
+
+
 def test_a_delivery_of_several_files_is_one_micro_batch(spark, tmp_path):
     """The later hour comes in the first file; read alone, it would close the hour of the second."""
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
