@@ -6,12 +6,13 @@ micro-batch each) and drains them with an available-now trigger.
 
 import time
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from eventide.plans import ads, logins, orders, pages
 from eventide.sources.sinks import read_upserted
 from eventide.sources.tables import Landing, schema_of
-from eventide.streaming import jobs, rankings
+from eventide.streaming import click_cap, jobs, rankings
 from eventide.streaming.sinks import read_batches
 
 T = 1748822400
@@ -280,3 +281,28 @@ def test_a_delivery_of_several_files_is_one_micro_batch(spark, tmp_path):
     land(spark, src, "user_behavior", [(2, 2, 1, 1, "pv", T + 7200)], [(1, 1, 1, 1, "pv", T)], [(3, 0, 0, 0, "pv", END)])
     drain(jobs.page_views_stream(spark, Landing(src, 2), out, ck))
     assert read_batches(spark, out).count() == 2
+
+
+def test_a_group_costs_few_calls_to_its_counter():
+    """Every call to a counter leaves Python, so a group makes three at first, and one once it is over its limit."""
+    class Counter:
+        value, calls = None, 0
+
+        def getValueState(self, name, schema):
+            return self
+
+        def get(self):
+            self.calls += 1
+            return self.value
+
+        def update(self, value):
+            self.calls, self.value = self.calls + 1, value
+
+        def registerTimer(self, at):
+            self.calls += 1
+
+    counter, cap, clicks = Counter(), click_cap.DailyCap(2, 0), Row("seq", "user_id", "ad_id", "province", "city", "ts")
+    cap.init(counter)
+    judged = list(cap.handleInputRows((1, 7, 0), iter([clicks(seq, 1, 7, None, None, 9 - seq) for seq in range(5)]), None))
+    assert [(row.seq, row.passes) for row in judged] == [(4, True), (3, True), (2, False)] and counter.calls == 3
+    assert not list(cap.handleInputRows((1, 7, 0), iter([clicks(9, 1, 7, None, None, 9)]), None)) and counter.calls == 4
