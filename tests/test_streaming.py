@@ -306,3 +306,16 @@ def test_a_group_costs_few_calls_to_its_counter():
     judged = list(cap.handleInputRows((1, 7, 0), iter([clicks(seq, 1, 7, None, None, 9 - seq) for seq in range(5)]), None))
     assert [(row.seq, row.passes) for row in judged] == [(4, True), (3, True), (2, False)] and counter.calls == 3
     assert not list(cap.handleInputRows((1, 7, 0), iter([clicks(9, 1, 7, None, None, 9)]), None)) and counter.calls == 4
+
+
+def test_a_landing_is_written_in_few_files(spark, tmp_path):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    land(spark, src, "raw_lines", [("login", "a.csv", i, f"{i},1.1.1.1,fail,{T}") for i in range(500)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        drain(jobs.landing_ingest_stream(spark, src, out, ck))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    lines = spark.read.parquet(f"{out}/lines")
+    assert lines.where("valid").count() == 500 and len(lines.inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
