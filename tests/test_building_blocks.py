@@ -85,3 +85,10 @@ def test_fail_runs_cross_time_buckets(spark):
     found = [sorted(map(tuple, sequences.fail_runs_before(events, "user_id", split=split).collect())) for split in (5, 7, 3600)]
     assert found[0] == found[1] == found[2]
     assert [(r[2], r[4], r[7]) for r in found[0]] == [(5, 5, True), (7, 1, False), (9, 1, False)]
+
+
+def test_hourly_windows_are_listed_after_counting(spark):
+    """Copying rows or pane counts into twelve windows each before they are counted would take twelve times the memory."""
+    counts = window_counts(spark.range(10).select(F.col("id").alias("k"), F.lit(1748822400).alias("t")), ["k"], "t", "1 hour", "5 minutes")
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate") and counts.count() == 120
