@@ -1,6 +1,7 @@
 """The partitioning helpers and sinks against plain formulations, on random rows built here."""
 
 import random
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from eventide.operators import sequences
 from eventide.operators.partitioning import prior_max_by_seq, rank_in_group, time_split
 from eventide.operators.windows import native_window_counts, window_counts
+from eventide.plans import shoppers
 from eventide.sources.sinks import read_upserted, route_by_status, upsert_counts
 
 
@@ -92,3 +94,10 @@ def test_hourly_windows_are_listed_after_counting(spark):
     counts = window_counts(spark.range(10).select(F.col("id").alias("k"), F.lit(1748822400).alias("t")), ["k"], "t", "1 hour", "5 minutes")
     plan = counts._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate") < plan.index("Aggregate") and counts.count() == 120
+
+
+def test_buyers_are_dealt_out_by_their_pairs(spark, make_folder, monkeypatch):
+    monkeypatch.setattr(shoppers, "PAIRS_PER_TASK", 10)
+    pairs = shoppers.also_bought(spark, make_folder(user_behavior=[(i, 1, i, 1, "buy", 1748822400) for i in range(20)]))
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert pairs.count() == 100 and re.search(r"RepartitionByExpression \[user_id#\d+L?\], 20\b", plan)
