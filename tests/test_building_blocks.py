@@ -101,3 +101,10 @@ def test_buyers_are_dealt_out_by_their_pairs(spark, make_folder, monkeypatch):
     pairs = shoppers.also_bought(spark, make_folder(user_behavior=[(i, 1, i, 1, "buy", 1748822400) for i in range(20)]))
     plan = pairs._jdf.queryExecution().optimizedPlan().toString()
     assert pairs.count() == 100 and re.search(r"RepartitionByExpression \[user_id#\d+L?\], 20\b", plan)
+
+
+def test_rows_of_visits_move_once_to_their_slot(spark):
+    rows = spark.createDataFrame([(1, 5, "pv", 10), (1, 6, "buy", 1900), (1, 5, "pv", 3700)], "user_id long, item_id long, behavior string, ts long")
+    visits = shoppers.sessions_of(rows)
+    assert sorted(map(tuple, visits.select("start", "end", "events", "items").collect())) == [(10, 10, 1, 1), (1900, 3700, 2, 2)]
+    assert not re.search(r"hashpartitioning\(user_id#\d+L?, slot#\d+L?, item_id", visits._jdf.queryExecution().executedPlan().toString())
