@@ -262,6 +262,7 @@ def test_hot_pages_stream_starts_with_requests_that_do_not_count(spark, tmp_path
     drain(rankings.hot_pages_stream(spark, src, out, ck))
     ranking = read_upserted(spark, f"{out}/ranking", ["window_end", "rank"])
     assert {(row.url, row.cnt) for row in ranking.collect()} == {("/a", 1)} and ranking.count() == 120
+    assert read_batches(spark, f"{out}/late", "seq long").count() == 0
 
 
 def test_many_open_orders_share_few_states(spark, tmp_path):
