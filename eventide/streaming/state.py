@@ -44,37 +44,6 @@ class Machine:
         return False
 
 
-class AdjacentMachine(Machine):
-    """``steps`` adjacent events all flagged, last within ``within`` s of the first.
-
-    Events are [ts, seq, flag] or [ts, seq, flag, home]; with a home flag
-    (keys split into time buckets, edge events copied into the next bucket as
-    context) only runs ending at a home event are reported.  Emits
-    (first_seq, last_seq, first_ts, last_ts).
-    """
-
-    def step(self, ev):
-        recent = (self.ctx.get("r", []) + [ev])[-self.p["steps"]:]
-        self.ctx = {"r": recent}
-        if len(recent) < self.p["steps"] or not all(e[2] for e in recent):
-            return []
-        if len(ev) > 3 and not ev[3]:
-            return []
-        gap = recent[-1][0] - recent[0][0]
-        ok = gap <= self.p["within"] if self.p["inclusive"] else gap < self.p["within"]
-        return [(recent[0][1], recent[-1][1], recent[0][0], recent[-1][0])] if ok else []
-
-    def tick(self, wm):
-        recent = self.ctx.get("r")
-        if recent and wm > recent[-1][0] + self.p["within"]:
-            self.ctx = {}
-        return []
-
-    def deadline(self):
-        recent = self.ctx.get("r")
-        return (recent[-1][0] + self.p["within"]) * 1000 if recent else None
-
-
 class BurstMachine(Machine):
     """A fail opens a burst; fails within ``within`` s join, anything else cancels it.
 

@@ -1,20 +1,10 @@
-"""Windowed counts and rankings on streams, emitted once per window when it closes.
-
-Sources that redeliver a row under the same id are counted once per id by a
-chained aggregation: first one row per (window, keys, id), then a count per
-(window, keys).  The first stage is keyed by the window itself, so its state
-is dropped as soon as the watermark passes the window.  The second stage
-re-windows ``window_time`` of the first into a tumbling window of one slide,
-which names the same window end.
-"""
+"""Event time on streams."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ranking import top_n
-
 
 def with_event_time(stream: DataFrame, epoch_col: str, unit: str = "s", delay: str = "0 seconds",
                     out_col: str = "event_time", inclusive: bool = False) -> DataFrame:
@@ -28,47 +18,3 @@ def with_event_time(stream: DataFrame, epoch_col: str, unit: str = "s", delay: s
         delay = f"{delay} 1 millisecond"
     conv = F.timestamp_seconds if unit == "s" else F.timestamp_millis
     return stream.withColumn(out_col, conv(F.col(epoch_col))).withWatermark(out_col, delay)
-
-
-def _window(size: str, slide: str | None):
-    return F.window("event_time", size, slide) if slide and slide != size else F.window("event_time", size)
-
-
-def distinct_window_counts(stream: DataFrame, keys: list[str], id_col: str, size: str, slide: str | None = None,
-                           count_col: str = "cnt") -> DataFrame:
-    """Distinct ``id_col`` per key per window (append mode, one emission per window)."""
-    first = stream.groupBy(_window(size, slide).alias("_w"), *keys, id_col).agg(F.count(F.lit(1)).alias("_c"))
-    second = first.groupBy(F.window(F.window_time("_w"), slide or size).alias("_w2"), *keys) \
-        .agg(F.count(F.lit(1)).alias(count_col))
-    return second.select(*keys, F.col("_w2.end").alias("window_end"), count_col)
-
-
-def window_counts(stream: DataFrame, keys: list[str], size: str, slide: str | None = None,
-                  count_col: str = "cnt") -> DataFrame:
-    """Rows per key per window (append mode); every row counts."""
-    out = stream.groupBy(_window(size, slide).alias("_w"), *keys).agg(F.count(F.lit(1)).alias(count_col))
-    return out.select(*keys, F.col("_w.end").alias("window_end"), count_col)
-
-
-def rank_closed_windows(counts: DataFrame, key_col: str, n: int) -> DataFrame:
-    """Top n per window of a micro-batch of closed windows (all keys of a window arrive together)."""
-    return top_n(counts, "window_end", "cnt", key_col, n).select("window_end", "rank", key_col, "cnt")
-
-
-def exploded_window_counts(stream: DataFrame, keys: list[str], epoch_col: str, size_ms: int, slide_ms: int,
-                           count_col: str = "cnt") -> DataFrame:
-    """Rows per key per sliding window for many windows per row (append mode).
-
-    Each row is expanded into the ends of its windows with ``sequence`` and
-    the watermark is set on that end column, one window size behind: the
-    greatest end seen is the last window of the latest row, so the watermark
-    is the latest event time floored to the slide.  A window then closes, and
-    a row is dropped from it, exactly when its end is at or before the
-    greatest event time read so far.  ``epoch_col`` is in milliseconds.
-    """
-    m = size_ms // slide_ms
-    pane = F.floor(F.col(epoch_col) / F.lit(slide_ms))
-    ends = stream.select(*keys, F.explode(F.sequence(pane + 1, pane + F.lit(m))).alias("_j"))
-    ends = ends.select(*keys, F.timestamp_millis(F.col("_j") * F.lit(slide_ms)).alias("window_end")) \
-        .withWatermark("window_end", f"{size_ms} milliseconds")
-    return ends.groupBy(*keys, "window_end").agg(F.count(F.lit(1)).alias(count_col))

@@ -5,7 +5,9 @@ micro-batch each) and drains them with an available-now trigger.
 """
 
 import time
+from datetime import datetime
 
+import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -160,7 +162,6 @@ def test_login_stream_pairs_across_time_buckets(spark, tmp_path, make_folder):
 
 def test_feed_ranking_skips_and_keeps_invalid_messages(spark, tmp_path):
     """Messages are made up for the test, including broken ones."""
-    from datetime import datetime
     src, out, ck, rej = (str(tmp_path / n) for n in ("src", "out", "ck", "rej"))
     at = datetime(2025, 6, 2)
     msgs = [("behavior-events", 0, 0, at, f"1,7,3,pv,{T + 10}"),
@@ -180,7 +181,6 @@ def test_feed_ranking_skips_and_keeps_invalid_messages(spark, tmp_path):
 
 def test_one_message_in_milliseconds_closes_no_window_of_today(spark, tmp_path):
     """Messages are made up for the test."""
-    from datetime import datetime
     src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
     at, far = datetime(2025, 6, 2), T * 1000
     lines = [f"1,7,3,pv,{far}", f"1,7,3,pv,{T + 10}", f"2,7,3,pv,{T + 20}", f"0,0,0,pv,{END}", f"0,0,0,pv,{END * 1000}"]
@@ -320,3 +320,23 @@ def test_a_landing_is_written_in_few_files(spark, tmp_path):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     lines = spark.read.parquet(f"{out}/lines")
     assert lines.where("valid").count() == 500 and len(lines.inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
+
+
+ROWS = {"user_behavior": lambda i, t: (i, i, 1, 1, "pv", t), "marketing_events": lambda i, t: (i, "CLICK", "web", t * 1000),
+        "ad_clicks": lambda i, t: (i, 1, 1, "p", "c", t), "login_events": lambda i, t: (i, 1, None, "fail", t),
+        "behavior_feed": lambda i, t: ("behavior-events", 0, i, datetime(2025, 6, 2), f"1,7,3,pv,{t}")}
+
+
+@pytest.mark.parametrize("job, table", [
+    (jobs.blacklist_warnings_stream, "ad_clicks"),
+])
+def test_a_stream_keeps_each_open_row_once_and_no_other(spark, tmp_path, job, table):
+    """Not one state per row and window: the three old rows go when time has passed them, and only the new one stays."""
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    row = ROWS[table]
+    land(spark, src, table, [row(i, T) for i in range(3)], [row(3, T + 2 * 86400)])
+    queries = job(spark, src, out, ck)
+    for query in queries if isinstance(queries, list) else [queries]:
+        drain(query)
+    assert [spark.read.parquet(f"{ck}/open_rows/batch_id={batch}").count() for batch in (0, 1)] == [3, 1]
+    assert not (tmp_path / "ck" / "state").exists()
