@@ -344,3 +344,12 @@ def test_a_stream_keeps_each_open_row_once_and_no_other(spark, tmp_path, job, ta
         drain(query)
     assert [spark.read.parquet(f"{ck}/open_rows/batch_id={batch}").count() for batch in (0, 1)] == [3, 1]
     assert not (tmp_path / "ck" / "state").exists()
+
+
+def test_reconciling_keeps_only_rows_that_can_still_match(spark, tmp_path):
+    pays, receipts, out, ck = (str(tmp_path / name) for name in ("p", "r", "out", "ck"))
+    land(spark, pays, "order_events", [(0, 1, "pay", "a", T)], [(1, 2, "pay", "b", T + 100)])
+    land(spark, receipts, "receipt_events", [(0, "a", "card", T + 5)], [(1, "b", "card", T + 100)])
+    drain(jobs.tx_reconcile_stream(spark, pays, receipts, out, ck))
+    assert [spark.read.parquet(f"{ck}/open_rows/batch_id={batch}").count() for batch in (0, 1)] == [2, 2]
+    assert not (tmp_path / "ck" / "state").exists()
