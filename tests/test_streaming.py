@@ -333,6 +333,7 @@ ROWS = {"user_behavior": lambda i, t: (i, i, 1, 1, "pv", t), "marketing_events":
     (rankings.hot_items_changelog, "user_behavior"),
     (jobs.hot_items_stream, "user_behavior"),
     (jobs.login_fail_triples_stream, "login_events"),
+    (jobs.uv_bitmap_stream_upsert, "user_behavior"),
 ])
 def test_a_stream_keeps_each_open_row_once_and_no_other(spark, tmp_path, job, table):
     """Not one state per row and window: the three old rows go when time has passed them, and only the new one stays."""
