@@ -336,6 +336,7 @@ ROWS = {"user_behavior": lambda i, t: (i, i, 1, 1, "pv", t), "marketing_events":
     (jobs.uv_bitmap_stream_upsert, "user_behavior"),
     (jobs.page_views_stream, "user_behavior"),
     (jobs.unique_visitors_stream, "user_behavior"),
+    (jobs.login_fail_pairs_stream, "login_events"),
 ])
 def test_a_stream_keeps_each_open_row_once_and_no_other(spark, tmp_path, job, table):
     """Not one state per row and window: the three old rows go when time has passed them, and only the new one stays."""
