@@ -339,6 +339,7 @@ ROWS = {"user_behavior": lambda i, t: (i, i, 1, 1, "pv", t), "marketing_events":
     (jobs.login_fail_pairs_stream, "login_events"),
     (jobs.ad_clicks_by_province_stream, "ad_clicks"),
     (jobs.marketing_totals_stream, "marketing_events"),
+    (jobs.hot_items_from_feed, "behavior_feed"),
 ])
 def test_a_stream_keeps_each_open_row_once_and_no_other(spark, tmp_path, job, table):
     """Not one state per row and window: the three old rows go when time has passed them, and only the new one stays."""
