@@ -112,54 +112,6 @@ class FollowedByMachine(Machine):
         return min(t for _, t in opened) * 1000 + self.p["within"] * 1000 - 1 if opened else None
 
 
-class OrderStatusMachine(Machine):
-    """Earliest create and pay of an order decide its one status.
-
-    Events are [ts, seq, event_type, tx_id].  Emits (status, create_ts, pay_ts, tx_id).
-    Outcomes that rest on an absence wait ``grace`` s past the deadline or pay.
-    A decided order keeps a marker for ``grace`` s so it is not reported twice.
-    """
-
-    def step(self, ev):
-        ts, seq, typ, tx = ev
-        c = self.ctx
-        if c.get("done") is not None:
-            return []
-        if typ == "create" and c.get("c") is None:
-            c["c"] = ts
-        elif typ == "pay" and c.get("p") is None:
-            c["p"] = [ts, seq, tx]
-        if c.get("c") is not None and c.get("p") is not None:
-            status = "paid" if c["p"][0] < c["c"] + self.p["timeout"] else "paid_late"
-            c["done"] = max(c["c"], c["p"][0])
-            return [(status, c["c"], c["p"][0], c["p"][2])]
-        return []
-
-    def tick(self, wm):
-        c, grace = self.ctx, self.p["grace"]
-        if c.get("done") is not None:
-            if wm > c["done"] + grace:
-                self.ctx = {}
-            return []
-        if c.get("c") is not None and wm >= c["c"] + self.p["timeout"] + grace:
-            c["done"] = wm
-            return [("timeout", c["c"], None, None)]
-        if c.get("p") is not None and wm >= c["p"][0] + grace:
-            c["done"] = wm
-            return [("pay_without_create", None, c["p"][0], c["p"][2])]
-        return []
-
-    def deadline(self):
-        c, grace = self.ctx, self.p["grace"]
-        if c.get("done") is not None:
-            return (c["done"] + grace) * 1000
-        if c.get("c") is not None:
-            return (c["c"] + self.p["timeout"] + grace) * 1000 - 1
-        if c.get("p") is not None:
-            return (c["p"][0] + grace) * 1000 - 1
-        return None
-
-
 def _plain(column: pd.Series) -> list:
     """A column's values as Python's own; numbers that became floats because some are missing are whole again."""
     if column.dtype.kind == "f":

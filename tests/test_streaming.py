@@ -324,7 +324,8 @@ def test_a_landing_is_written_in_few_files(spark, tmp_path):
 
 ROWS = {"user_behavior": lambda i, t: (i, i, 1, 1, "pv", t), "marketing_events": lambda i, t: (i, "CLICK", "web", t * 1000),
         "ad_clicks": lambda i, t: (i, 1, 1, "p", "c", t), "login_events": lambda i, t: (i, 1, None, "fail", t),
-        "behavior_feed": lambda i, t: ("behavior-events", 0, i, datetime(2025, 6, 2), f"1,7,3,pv,{t}")}
+        "behavior_feed": lambda i, t: ("behavior-events", 0, i, datetime(2025, 6, 2), f"1,7,3,pv,{t}"),
+        "order_events": lambda i, t: (i, i, "create", "", t)}
 
 
 @pytest.mark.parametrize("job, table", [
@@ -340,6 +341,7 @@ ROWS = {"user_behavior": lambda i, t: (i, i, 1, 1, "pv", t), "marketing_events":
     (jobs.ad_clicks_by_province_stream, "ad_clicks"),
     (jobs.marketing_totals_stream, "marketing_events"),
     (jobs.hot_items_from_feed, "behavior_feed"),
+    (jobs.order_status_stream, "order_events"),
 ])
 def test_a_stream_keeps_each_open_row_once_and_no_other(spark, tmp_path, job, table):
     """Not one state per row and window: the three old rows go when time has passed them, and only the new one stays."""
