@@ -3,8 +3,8 @@
 Rows of a key reach the state function unsorted and spread over
 micro-batches.  The function buffers them and releases, in (ts, seq) order,
 those at or behind the watermark: a row that is not late cannot come before
-them any more.  Released rows drive a small machine whose context (a few
-recent events, an open burst, open orders) is kept in the state as JSON.  An
+them any more.  Released rows drive a small machine whose context (such as
+open orders) is kept in the state as JSON.  An
 event-time timeout wakes the key when the watermark passes its next deadline
 (the earliest buffered row or a window end), and its state is removed as soon
 as nothing in it can matter again, so state stays bounded by the open work.
@@ -44,40 +44,6 @@ class Machine:
         return False
 
 
-class BurstMachine(Machine):
-    """A fail opens a burst; fails within ``within`` s join, anything else cancels it.
-
-    Events are [ts, seq, is_fail].  Emits (first_seq, first_ts, last_ts, count).
-    """
-
-    def _close(self):
-        b, self.ctx = self.ctx.get("b"), {}
-        return [tuple(b)] if b and b[3] >= self.p["min_fails"] else []
-
-    def step(self, ev):
-        ts, seq, fail = ev
-        out = []
-        b = self.ctx.get("b")
-        if b and ts > b[1] + self.p["within"]:
-            out, b = self._close(), None
-        if b is None:
-            if fail:
-                self.ctx = {"b": [seq, ts, ts, 1]}
-        elif fail:
-            b[2], b[3] = ts, b[3] + 1
-        else:
-            self.ctx = {}
-        return out
-
-    def tick(self, wm):
-        b = self.ctx.get("b")
-        return self._close() if b and wm > b[1] + self.p["within"] else []
-
-    def deadline(self):
-        b = self.ctx.get("b")
-        return (b[1] + self.p["within"]) * 1000 if b else None
-
-
 class FollowedByMachine(Machine):
     """Each create is paired with the next pay; a gap under ``within`` s is paid.
 

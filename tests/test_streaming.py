@@ -362,3 +362,20 @@ def test_reconciling_keeps_only_rows_that_can_still_match(spark, tmp_path):
     drain(jobs.tx_reconcile_stream(spark, pays, receipts, out, ck))
     assert [spark.read.parquet(f"{ck}/open_rows/batch_id={batch}").count() for batch in (0, 1)] == [2, 2]
     assert not (tmp_path / "ck" / "state").exists()
+
+
+def test_bursts_of_a_long_run_of_fails_are_cut_as_in_the_batch_job(spark, tmp_path, make_folder):
+    """Made-up attempts: one user fails every second over several micro-batches, so each burst's opener follows from the ones before."""
+    src, out, ck = (str(tmp_path / name) for name in ("src", "out", "ck"))
+    events = [(i, 1, None, "success" if i in (7, 20) else "fail", T + i) for i in range(26)]
+    events += [(100 + i, 2, None, "fail", T + 2 * i) for i in range(13)]
+    events.sort(key=lambda row: row[4])
+    land(spark, src, "login_events", events[:11], events[11:17], events[17:30])
+    drain(jobs.login_fail_bursts_stream(spark, src, out, ck))
+    land(spark, src, "login_events", events[30:], [(999, -1, None, "success", END)])
+    drain(jobs.login_fail_bursts_stream(spark, src, out, ck))   # restart from the checkpoint
+    columns = ["user_id", "first_seq", "first_fail_ts", "last_fail_ts", "fail_count"]
+    got = sorted(map(tuple, read_batches(spark, out).select(columns).collect()))
+    assert got == sorted(map(tuple, logins.login_fail_bursts(spark, make_folder(login_events=events)).select(columns).collect()))
+    assert spark.read.parquet(f"{ck}/open_rows/batch_id=2").count() < 15
+    assert not (tmp_path / "ck" / "state").exists()
