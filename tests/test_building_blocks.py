@@ -108,3 +108,16 @@ def test_rows_of_visits_move_once_to_their_slot(spark):
     visits = shoppers.sessions_of(rows)
     assert sorted(map(tuple, visits.select("start", "end", "events", "items").collect())) == [(10, 10, 1, 1), (1900, 3700, 2, 2)]
     assert not re.search(r"hashpartitioning\(user_id#\d+L?, slot#\d+L?, item_id", visits._jdf.queryExecution().executedPlan().toString())
+
+
+def test_no_task_ranks_more_counts_than_it_may(spark, make_folder, monkeypatch):
+    """Views are made up; their counts are dealt to as many tasks as needed, and the ranking stays the same."""
+    from eventide.plans import behavior
+    folder = make_folder(user_behavior=[(i, i, i % 13, 1, "pv", 1748822400 + 40 * i) for i in range(100)])
+    jobs = (behavior.hot_items, behavior.hot_items_mixed)
+    before = [sorted(map(tuple, job(spark, folder).collect())) for job in jobs]
+    monkeypatch.setattr(behavior, "COUNTS_PER_TASK", 60)
+    counts = behavior.counts_to_rank(spark.read.parquet(f"{folder}/user_behavior.parquet"))
+    assert counts.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < counts.count() / 2
+    assert counts.rdd.getNumPartitions() == 21
+    assert [sorted(map(tuple, job(spark, folder).collect())) for job in jobs] == before and before[0] == before[1]
