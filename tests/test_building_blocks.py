@@ -121,3 +121,12 @@ def test_no_task_ranks_more_counts_than_it_may(spark, make_folder, monkeypatch):
     assert counts.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < counts.count() / 2
     assert counts.rdd.getNumPartitions() == 21
     assert [sorted(map(tuple, job(spark, folder).collect())) for job in jobs] == before and before[0] == before[1]
+
+
+def test_the_ranking_statement_copies_no_view_into_its_windows(spark, make_folder):
+    """Views are made up, some before 1970."""
+    from eventide.plans import behavior
+    folder = make_folder(user_behavior=[(i, i, i % 7, 1, "pv", 977 * (i - 20)) for i in range(60)])
+    ranked = behavior.hot_items_sql(spark, folder)
+    assert sorted(map(tuple, ranked.collect())) == sorted(map(tuple, behavior.hot_items(spark, folder).collect()))
+    assert "Expand" not in ranked._jdf.queryExecution().executedPlan().toString()
